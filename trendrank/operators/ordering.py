@@ -6,6 +6,13 @@ to pick balanced bounds, so one large file is spread over many tasks), sorted
 within each partition, and numbered locally.  A table of per-partition row
 counts, one row per partition and so bounded by the partition count, turns
 the local numbers into global ones through a broadcast join.
+
+Both uses of the numbered rows must see the same partitions, so they are
+written once with ``checkpoint()`` to the session's shared checkpoint folder;
+that also makes the result independent of task retries.  Rows that tie on
+the sort key are copies by contract, so a per-row scan id breaks the tie:
+it keeps the order deterministic and lets the range partitioner split a
+heavily repeated line across tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendrank.session import checkpoint_root
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # row's index within its partition below it.
 _ROW_BITS = 33
@@ -27,13 +36,16 @@ def with_position(df: DataFrame, order: Sequence[str], position: str = "position
     receive adjacent positions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keyed = df.withColumn("_scan", F.monotonically_increasing_id())
+    sort_key = [*order, "_scan"]
+    ordered = keyed.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
     tagged = ordered.select(
-        "*",
+        *df.columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_seq"),
-    )
+    ).checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

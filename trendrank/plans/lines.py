@@ -246,3 +246,16 @@ TOP_CHANNELS_RAW_EXPORT_SQL = TOP_CHANNELS_SQL.replace(
     f"WITH norm AS ({NORMALIZED_LINES_SQL})",
     "WITH norm AS (SELECT export_file, line_no, coalesce(value, '') AS value FROM export_lines)",
 )
+
+MERGED_NORMALIZED_FILE_SQL = f"""
+SELECT row_number() OVER (ORDER BY export_file, line_no) AS position, value
+FROM ({NORMALIZED_LINES_SQL}) n
+"""
+
+REFRESH_VIDEO_REPORTS_SQL = f"""
+SELECT 'top_channels' AS report, rank, '("' || channel_title || '",' || CAST(total_views AS VARCHAR) || ')' AS value
+FROM ({TOP_CHANNELS_SQL}) c
+UNION ALL
+SELECT 'top_publish_dates' AS report, rank, '(' || publish_date || ', ' || CAST(video_count AS VARCHAR) || ')' AS value
+FROM ({TOP_PUBLISH_DATES_SQL}) d
+"""
