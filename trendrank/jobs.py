@@ -21,8 +21,10 @@ from trendrank.plans import refresh as refresh_plans
 from trendrank.plans import sketches as sketch_plans
 from trendrank.plans import snapshots as snapshot_plans
 from trendrank.plans import videos as video_plans
+from trendrank.functions.records import RECORD_COLUMNS
 from trendrank.session import scratch_path
-from trendrank.sources.tables import category_names, export_lines, video_snapshots
+from trendrank.sources.tables import category_names, export_lines, table_path, video_snapshots
+from trendrank.streaming import streams
 
 
 def _records(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -182,3 +184,55 @@ def approx_median_views_per_channel(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketch_plans.approx_top_channels(export_lines(spark, base_dir))
+
+
+# Streams ----------------------------------------------------------------------
+# Each stream reads export_lines as a file stream, processes everything
+# available, stops, and returns what its sink holds.  The same start_*
+# functions run continuously with a processing-time trigger.
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_normalize_publish_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-normalize")
+    _run(streams.start_normalize_publish_time(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
+    return streams.normalized_stream_rows(spark, out)
+
+
+def stream_parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-parse")
+    lines = streams.line_stream(spark, table_path(base_dir, "export_lines"))
+    _run(streams.start_parse_trending_export(lines, f"{out}/records", f"{out}/quarantine", ckpt))
+    return streams.read_batches(spark, f"{out}/records").select(*RECORD_COLUMNS)
+
+
+def stream_channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-channel-totals")
+    _run(streams.start_channel_view_totals(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
+    return streams.latest_per_key(spark, out, "channel_title").select("channel_title", "total_views", "line_count")
+
+
+def stream_publish_date_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-date-counts")
+    _run(streams.start_publish_date_counts(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
+    return streams.latest_per_key(spark, out, "publish_date").select("publish_date", "video_count")
+
+
+def stream_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-top-channels")
+    _run(streams.start_top_channels(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
+    return spark.read.parquet(f"{out}/report").select("rank", "channel_title", "total_views")
+
+
+def stream_upsert_video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-snapshots")
+    snapshot_plans.create_snapshot_table(video_snapshots(spark, base_dir), out)
+    _run(streams.start_upsert_video_snapshots(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
+    return snapshot_plans.read_snapshot_table(spark, out).select(*snapshot_plans.RESULT_COLUMNS)

@@ -178,11 +178,13 @@ FROM (SELECT export_file, line_no, coalesce(value, '') AS v,
       FROM export_lines) s
 """
 
+HEADER_SUBQUERY_SQL = "(SELECT value FROM norm ORDER BY export_file, line_no LIMIT 1)"
+
 _RANKING_LINES_SQL = f"""
 WITH norm AS ({NORMALIZED_LINES_SQL}),
 body AS (
   SELECT {SPLIT_SQL.format("value")} AS f, value FROM norm
-  WHERE value <> (SELECT value FROM norm ORDER BY export_file, line_no LIMIT 1)
+  WHERE value <> {HEADER_SUBQUERY_SQL}
 ),
 per_line AS (
   SELECT CASE WHEN len(f) >= 4 THEN {_clean_sql("f[4]")} ELSE 'UNKNOWN' END AS channel_title,
