@@ -15,7 +15,7 @@ Plans:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.fields import (
@@ -25,10 +25,10 @@ from trendrank.functions.fields import (
     format_date_report,
     is_date_shaped,
     leading_fields_raw,
-    normalize_line,
+    normalize_value,
     parse_long,
 )
-from trendrank.operators.headers import drop_header
+from trendrank.operators.headers import first_line
 from trendrank.operators.ranking import top_k, top_k_per_group, top_k_with_ties
 
 # Positions (0-based) of the fields the rankings read, and their defaults.
@@ -48,95 +48,105 @@ def normalize_publish_time(lines: DataFrame, index: int = PUBLISH_TIME_INDEX, wi
     with too few fields and fields already short enough.  One row out per row
     in, with every other column kept: a map-only plan.
     """
-    return lines.withColumn("value", normalize_line("value", index, width, header_prefix))
+    return normalize_value(lines, "value", index, width, header_prefix)
 
 
-def channel_views(lines: DataFrame, channel_index: int = CHANNEL_INDEX, views_index: int = VIEWS_INDEX) -> DataFrame:
-    """``channel_title, views`` for every line, as the channel ranking reads them.
+def line_facts(lines: DataFrame, header: str | None = None, normalized: bool = False, find_header: bool = True) -> DataFrame:
+    """What the rankings read from each line, from one split of its leading fields.
 
-    Only the leading fields up to the views field are split.  Under
-    ``channel_index + 1`` fields the channel is ``UNKNOWN``; under
-    ``views_index + 1`` fields, or when the views text is not a 64-bit
-    integer, views are 0.
+    Columns: ``counted`` (false for header lines), ``channel_title``,
+    ``views``, ``publish_date`` (null unless the line is counted and its
+    publish-time field is date-shaped) and ``video_id`` (field 1, cleaned).
+
+    Lines are normalized first unless ``normalized``.  The header is the
+    given text, else (with ``find_header``) the first line.  Header lines
+    are flagged rather than filtered out: a filter here would be pushed below
+    the normalization and split and make Spark evaluate them twice, so the
+    aggregates below skip uncounted lines instead.
     """
-    fields = leading_fields_raw("value", max(channel_index, views_index) + 1)
-    split = lines.select("*", fields.alias("_fields"))
+    prepared = lines if normalized else normalize_publish_time(lines)
+    if header is None and find_header:
+        header = first_line(prepared)
+    counted = F.lit(True) if header is None else ~F.col("value").eqNullSafe(F.lit(header))
+    width = max(CHANNEL_INDEX, PUBLISH_TIME_INDEX, VIEWS_INDEX) + 1
+    split = prepared.select(leading_fields_raw("value", width).alias("_fields"), counted.alias("counted"))
     n = F.size("_fields")
-    channel = F.when(n > channel_index, clean_field(F.get("_fields", channel_index))).otherwise(F.lit(UNKNOWN_CHANNEL))
-    views = F.when(n > views_index, parse_long(clean_field(F.get("_fields", views_index)))).otherwise(F.lit(0).cast("bigint"))
-    return split.select(*lines.columns, channel.alias("channel_title"), views.alias("views"))
-
+    date = F.when(n > PUBLISH_TIME_INDEX, clean_field(F.get("_fields", PUBLISH_TIME_INDEX)))
+    return split.select(
+        "counted",
+        F.when(n > CHANNEL_INDEX, clean_field(F.get("_fields", CHANNEL_INDEX))).otherwise(F.lit(UNKNOWN_CHANNEL)).alias("channel_title"),
+        F.when(n > VIEWS_INDEX, parse_long(clean_field(F.get("_fields", VIEWS_INDEX)))).otherwise(F.lit(0).cast("bigint")).alias("views"),
+        F.when(F.col("counted") & is_date_shaped(date), date).alias("publish_date"),
+        clean_field(F.get("_fields", 0)).alias("video_id"),
+    )
 
-def publish_dates(lines: DataFrame, date_index: int = PUBLISH_TIME_INDEX) -> DataFrame:
-    """``publish_date`` for the lines whose publish-time field is date-shaped.
 
-    The field is read with quotes deleted and blanks stripped; no calendar
-    check is made, so ``2024-13-45`` counts.  Other lines are dropped.
-    """
-    fields = leading_fields_raw("value", date_index + 1)
-    split = lines.select("*", fields.alias("_fields"))
-    date = F.when(F.size("_fields") > date_index, clean_field(F.get("_fields", date_index)))
-    dated = split.select(*lines.columns, date.alias("publish_date"))
-    return dated.where(is_date_shaped("publish_date"))
+def totals_per_channel(facts: DataFrame) -> DataFrame:
+    """``channel_title, total_views, line_count`` over the counted lines of ``line_facts``."""
+    counted = F.col("counted")
+    totals = facts.groupBy("channel_title").agg(
+        F.sum(F.when(counted, F.col("views"))).alias("total_views"),
+        F.count_if(counted).alias("line_count"),
+    )
+    return totals.where(F.col("line_count") > 0)
 
 
-def ranking_input(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
-    """Normalized lines without the header (the first line unless given)."""
-    return drop_header(normalize_publish_time(lines), header)
+def counts_per_publish_date(facts: DataFrame) -> DataFrame:
+    """``publish_date, video_count`` over the counting lines of ``line_facts``."""
+    counts = facts.groupBy("publish_date").agg(F.count("publish_date").alias("video_count"))
+    return counts.where(F.col("video_count") > 0)
 
 
-def channel_view_totals(lines: DataFrame, header: Column | str | None = None, normalized: bool = False) -> DataFrame:
+def channel_view_totals(lines: DataFrame, header: str | None = None, normalized: bool = False) -> DataFrame:
     """Summed views and line counts for every channel over normalized lines."""
-    prepared = drop_header(lines, header) if normalized else ranking_input(lines, header)
-    per_line = channel_views(prepared)
-    return per_line.groupBy("channel_title").agg(
-        F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("line_count")
-    )
+    return totals_per_channel(line_facts(lines, header, normalized))
 
 
-def top_channels(lines: DataFrame, header: Column | str | None = None, k: int = REPORT_SIZE, normalized: bool = False) -> DataFrame:
+def top_channels(lines: DataFrame, header: str | None = None, k: int = REPORT_SIZE, normalized: bool = False) -> DataFrame:
     """The ``k`` channels with the most summed views: ``rank, channel_title, total_views``."""
     totals = channel_view_totals(lines, header, normalized).select("channel_title", "total_views")
     return top_k(totals, "total_views", "channel_title", k)
 
 
-def top_channels_raw_export(lines: DataFrame, header: Column | str | None = None, k: int = REPORT_SIZE) -> DataFrame:
+def top_channels_raw_export(lines: DataFrame, header: str | None = None, k: int = REPORT_SIZE) -> DataFrame:
     """The channel ranking run on lines as given, with no normalization first."""
     return top_channels(lines, header, k, normalized=True)
 
 
-def top_channels_with_ties(lines: DataFrame, header: Column | str | None = None, k: int = REPORT_SIZE) -> DataFrame:
+def top_channels_with_ties(lines: DataFrame, header: str | None = None, k: int = REPORT_SIZE) -> DataFrame:
     """Channels ranked at most ``k`` by summed views, every tie at the cut kept."""
     totals = channel_view_totals(lines, header).select("channel_title", "total_views")
     return top_k_with_ties(totals, "total_views", k)
 
 
-def publish_date_counts(lines: DataFrame, header: Column | str | None = None, normalized: bool = False) -> DataFrame:
+def publish_date_counts(lines: DataFrame, header: str | None = None, normalized: bool = False) -> DataFrame:
     """Row counts for every date-shaped publish date over normalized lines."""
-    prepared = drop_header(lines, header) if normalized else ranking_input(lines, header)
-    return publish_dates(prepared).groupBy("publish_date").agg(F.count(F.lit(1)).alias("video_count"))
+    return counts_per_publish_date(line_facts(lines, header, normalized))
 
 
-def top_publish_dates(lines: DataFrame, header: Column | str | None = None, k: int = REPORT_SIZE, normalized: bool = False) -> DataFrame:
+def top_publish_dates(lines: DataFrame, header: str | None = None, k: int = REPORT_SIZE, normalized: bool = False) -> DataFrame:
     """The ``k`` publish dates with the most rows: ``rank, publish_date, video_count``."""
     return top_k(publish_date_counts(lines, header, normalized), "video_count", "publish_date", k)
 
 
-def top_channels_per_publish_date(lines: DataFrame, header: Column | str | None = None, k: int = REPORT_SIZE) -> DataFrame:
+def top_channels_per_publish_date(lines: DataFrame, header: str | None = None, k: int = REPORT_SIZE) -> DataFrame:
     """Per date-shaped publish date, the ``k`` channels with the most summed views."""
-    dated = publish_dates(ranking_input(lines, header))
-    totals = channel_views(dated).groupBy("publish_date", "channel_title").agg(F.sum("views").alias("total_views"))
-    return top_k_per_group(totals, "publish_date", "total_views", "channel_title", k)
+    facts = line_facts(lines, header)
+    totals = facts.groupBy("publish_date", "channel_title").agg(
+        F.sum("views").alias("total_views"), F.count("publish_date").alias("_lines")
+    )
+    dated = totals.where(F.col("_lines") > 0).select("publish_date", "channel_title", "total_views")
+    return top_k_per_group(dated, "publish_date", "total_views", "channel_title", k)
 
 
-def distinct_videos_per_publish_date(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
+def distinct_videos_per_publish_date(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Per publish date: counting lines, and distinct video ids (field 1) among them."""
-    dated = publish_dates(ranking_input(lines, header))
-    with_id = dated.select("publish_date", clean_field(F.get(leading_fields_raw("value", 1), 0)).alias("video_id"))
-    per_video = with_id.groupBy("publish_date", "video_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_video.groupBy("publish_date").agg(
-        F.sum("_rows").alias("video_count"), F.count(F.lit(1)).alias("distinct_videos")
+    facts = line_facts(lines, header)
+    per_video = facts.groupBy("publish_date", "video_id").agg(F.count("publish_date").alias("_rows"))
+    per_date = per_video.groupBy("publish_date").agg(
+        F.sum("_rows").alias("video_count"), F.count_if(F.col("_rows") > 0).alias("distinct_videos")
     )
+    return per_date.where(F.col("video_count") > 0)
 
 
 def channel_report_lines(report: DataFrame) -> DataFrame:

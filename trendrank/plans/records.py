@@ -32,6 +32,7 @@ from trendrank.functions.records import (
     tag_list,
     trending_day,
 )
+from trendrank.operators.staging import computed_once
 from trendrank.sources.tables import as_line_table
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -69,7 +70,7 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         .when(~is_video_id(f[0]), F.lit("video_id"))
         .when(day.isNull(), F.lit("trending_date"))
     )
-    return cleaned.select(
+    judged = cleaned.select(
         "export_file",
         "line_no",
         f[0].alias("video_id"),
@@ -94,6 +95,7 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         reason.alias("reason"),
         F.coalesce(f[7].rlike(SIGNED_DIGITS) & f[7].try_cast("bigint").isNotNull(), F.lit(False)).alias("views_parsed"),
     )
+    return computed_once(judged)
 
 
 def valid_records(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

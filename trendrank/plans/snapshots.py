@@ -114,6 +114,16 @@ def snapshot_count_regressions(records: DataFrame, snapshots: DataFrame) -> Data
 # ---------------------------------------------------------------------------
 # The table on disk.
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Range-partition rows on (trending_day, video_id) before a partitioned write.
+
+    Each task then holds a contiguous key range and writes files for one or
+    two days, instead of every task writing a file into every day; a large
+    day is still split over several tasks.
+    """
+    return rows.repartitionByRange("trending_day", "video_id")
+
+
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
 
@@ -121,7 +131,7 @@ def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
 def create_snapshot_table(snapshots: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a snapshot load as a new table (one row per key, latest load kept)."""
     rows = newest_per_key(snapshot_rows(snapshots), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS)
-    rows.write.mode(mode).partitionBy("trending_day").parquet(path)
+    _clustered(rows).write.mode(mode).partitionBy("trending_day").parquet(path)
 
 
 def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str) -> None:
@@ -135,7 +145,7 @@ def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str
     days = incoming.select("trending_day").distinct()
     current = read_snapshot_table(spark, path).join(days, "trending_day", "left_semi")
     checkpoint_root(spark)
-    merged = merge_snapshot_rows(current, incoming).checkpoint()
+    merged = _clustered(merge_snapshot_rows(current, incoming)).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

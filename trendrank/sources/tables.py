@@ -32,9 +32,20 @@ def as_line_table(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select("export_file", "line_no", F.coalesce(F.col("value"), F.lit("")).alias("value"), *keep)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    Parsing lines is CPU-bound, and a small Parquet file with few row groups
+    scans in as few tasks.  A large input already has many more splits than
+    cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def export_lines(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The physical lines of the weekly exports: ``export_file, line_no, value``."""
-    return as_line_table(read_table(spark, base_dir, "export_lines"), keep)
+    return spread_scan(as_line_table(read_table(spark, base_dir, "export_lines"), keep))
 
 
 def video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendrank.functions.records import EXPORT_HEADER
 from trendrank.operators.ranking import top_k
-from trendrank.plans.lines import channel_views, normalize_publish_time, publish_dates
+from trendrank.plans.lines import counts_per_publish_date, line_facts, normalize_publish_time, totals_per_channel
 from trendrank.plans.records import classify_lines
 from trendrank.plans.snapshots import merge_into_snapshot_table
 from trendrank.functions.records import RECORD_COLUMNS
@@ -139,20 +139,18 @@ def start_parse_trending_export(lines: DataFrame, records_dir: str, quarantine_d
 
 # Running totals --------------------------------------------------------------
 
-def _ranked_lines(lines: DataFrame, header: str) -> DataFrame:
-    normalized = normalize_publish_time(lines.select("value"))
-    return normalized.where(F.col("value") != F.lit(header))
+def _facts(lines: DataFrame, header: str) -> DataFrame:
+    return line_facts(lines.select("value"), header=header, find_header=False)
 
 
 def channel_totals_stream(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
-    """Running ``channel_title, total_views, line_count`` over a line stream."""
-    per_line = channel_views(_ranked_lines(lines, header))
-    return per_line.groupBy("channel_title").agg(F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("line_count"))
+    """Running ``channel_title, total_views, line_count`` over a line stream (lines equal to ``header`` skipped)."""
+    return totals_per_channel(_facts(lines, header))
 
 
 def publish_date_counts_stream(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
-    """Running ``publish_date, video_count`` over a line stream."""
-    return publish_dates(_ranked_lines(lines, header)).groupBy("publish_date").agg(F.count(F.lit(1)).alias("video_count"))
+    """Running ``publish_date, video_count`` over a line stream (lines equal to ``header`` skipped)."""
+    return counts_per_publish_date(_facts(lines, header))
 
 
 def _start_change_log(totals: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
