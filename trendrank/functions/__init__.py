@@ -18,7 +18,11 @@ from trendrank.functions.fields import (
     split_fields,
     split_fields_raw,
     trim_field,
-    truncate_publish_time,
+    truncate_field,
+    keep_header,
+    normalize_value,
+    fields_prefix,
+    first_field,
     unquote,
 )
 
@@ -40,6 +44,10 @@ __all__ = [
     "split_fields",
     "split_fields_raw",
     "trim_field",
-    "truncate_publish_time",
+    "truncate_field",
+    "keep_header",
+    "normalize_value",
+    "fields_prefix",
+    "first_field",
     "unquote",
 ]

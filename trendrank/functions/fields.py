@@ -108,7 +108,7 @@ def is_date_shaped(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(DATE_SHAPE), F.lit(False))
 
 
-def truncate_publish_time(line: Column | str, index: int = 5, width: int = 10) -> Column:
+def truncate_field(line: Column | str, index: int = 5, width: int = 10) -> Column:
     """Cut field ``index`` of a line to its first ``width`` characters.
 
     Nothing is trimmed first, so a leading quote or space counts toward the
@@ -127,6 +127,12 @@ def truncate_publish_time(line: Column | str, index: int = 5, width: int = 10) -
     return F.when(has_field & (F.length(target) >= width), cut).otherwise(c)
 
 
+def keep_header(line: Column | str, rewritten: Column, header_prefix: str = HEADER_PREFIX) -> Column:
+    """``line`` itself when it starts with the header prefix, else ``rewritten``."""
+    c = _col(line)
+    return F.when(c.startswith(header_prefix), c).otherwise(rewritten)
+
+
 def normalize_line(line: Column | str, index: int = 5, width: int = 10, header_prefix: str = HEADER_PREFIX) -> Column:
     """Header lines pass through; any other line gets its publish time cut.
 
@@ -134,7 +140,7 @@ def normalize_line(line: Column | str, index: int = 5, width: int = 10, header_p
     DataFrame while evaluating each regular expression once per line.
     """
     c = _col(line)
-    return F.when(c.startswith(header_prefix), c).otherwise(truncate_publish_time(c, index, width))
+    return keep_header(c, truncate_field(c, index, width), header_prefix)
 
 
 def fields_prefix(line: Column | str, count: int) -> Column:

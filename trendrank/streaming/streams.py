@@ -50,14 +50,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an export-line table (a folder of Parquet files, or one file) as a stream.
 
-    New files dropped into the folder are picked up by later micro-batches.
+    New files dropped into the folder (or folders below it) are picked up by
+    later micro-batches, oldest first.
     A missing line text reads as an empty line.
     """
     source = path
     if _is_file(spark, path):
         # The file source watches folders or globs; an exact-name glob watches one file.
         source = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(LINE_STREAM_SCHEMA)
+    # Files may land in nested folders; their names carry no columns.
+    reader = spark.readStream.schema(LINE_STREAM_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source)
