@@ -20,7 +20,7 @@ SPLIT_CLEAN = [
     ('a,"b,c', ["a", "b,c"]),
 ]
 
-TRIM = [(" a b ", "a b"), ("\ta\t", "a"), ("\u0001a\u001f", "a"), (" a", " a")]
+TRIM = [(" a b ", "a b"), ("\ta\t", "a"), ("\u0001a\u001f", "a"), ("\u00a0a", "\u00a0a")]
 
 PARSE_LONG = [
     ("+12", 12), ("-12", -12), ("007", 7), ("", 0), ("12.5", 0), ("1e3", 0),
