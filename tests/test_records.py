@@ -95,3 +95,27 @@ def test_video_statistics_on_repeats(spark):
     assert new == [(dt.date(2024, 1, 1), 1, 0), (dt.date(2024, 1, 2), 1, 0), (dt.date(2024, 1, 3), 0, 1)]
     repeated = [tuple(r) for r in V.repeated_video_days(records).collect()]
     assert repeated == [("AAAAAAAAAAA", dt.date(2024, 1, 1), 2, 2, 1)]
+
+
+def test_streaks_pick_the_longest_then_earliest_run(spark):
+    days = ["24.01.01", "24.02.01", "24.03.01", "24.05.01", "24.06.01", "24.07.01", "24.09.01", "24.03.01"]
+    texts = [EXPORT_HEADER] + [rec(vid="AAAAAAAAAAA", day=d) for d in days] + [rec(vid="BBBBBBBBBBB", day="24.04.01")]
+    records = R.valid_records(line_table(spark, texts))
+    got = sorted(tuple(r) for r in V.video_trending_streaks(records).collect())
+    assert got == [
+        ("AAAAAAAAAAA", 3, dt.date(2024, 1, 1), dt.date(2024, 1, 3), 7),
+        ("BBBBBBBBBBB", 1, dt.date(2024, 1, 4), dt.date(2024, 1, 4), 1),
+    ]
+
+
+def test_market_summary_counts_each_video_once_per_day(spark):
+    rows = [
+        ("us/trending_2024-01-01.csv", 2, rec(vid="AAAAAAAAAAA", views="10")),
+        ("us/trending_2024-01-01.csv", 3, rec(vid="AAAAAAAAAAA", views="12")),
+        ("us/trending_2024-01-08.csv", 2, rec(vid="BBBBBBBBBBB", views="5")),
+        ("de/trending_2024-01-01.csv", 2, rec(vid="AAAAAAAAAAA", views="7")),
+    ]
+    lines = spark.createDataFrame(rows, "export_file string, line_no bigint, value string")
+    got = sorted(tuple(r) for r in V.market_daily_summary(R.parse_trending_export(lines)).collect())
+    day = dt.date(2024, 1, 3)
+    assert got == [("de", day, 1, 1, 7), ("us", day, 3, 2, 17)]

@@ -154,6 +154,14 @@ def channel_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return video_plans.channel_name_variants(_records(spark, base_dir, extra=("channel_variant",)))
 
 
+def video_trending_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return video_plans.video_trending_streaks(_records(spark, base_dir))
+
+
+def market_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return video_plans.market_daily_summary(_records(spark, base_dir))
+
+
 # Snapshots ------------------------------------------------------------------
 
 def upsert_video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,6 +198,50 @@ def channel_name_variants(records: DataFrame) -> DataFrame:
     )
 
 
+def video_trending_streaks(records: DataFrame) -> DataFrame:
+    """Per video, its longest run of consecutive trending days (earliest run on ties).
+
+    Gaps and islands: over a video's distinct days in order, ``day - row
+    number`` is constant within a run of consecutive days.  The window sees
+    one row per trending day of one video.
+    """
+    days = records.select("video_id", "trending_day").distinct()
+    order = Window.partitionBy("video_id").orderBy("trending_day")
+    islands = days.select(
+        "video_id", "trending_day",
+        F.date_sub("trending_day", F.row_number().over(order)).alias("_run"),
+    )
+    runs = islands.groupBy("video_id", "_run").agg(
+        F.count(F.lit(1)).alias("streak_days"),
+        F.min("trending_day").alias("streak_start"),
+        F.max("trending_day").alias("streak_end"),
+    )
+    best = runs.groupBy("video_id").agg(
+        F.max_by(F.struct("streak_days", "streak_start", "streak_end"),
+                 F.struct(F.col("streak_days"), F.negative(F.unix_date("streak_start")))).alias("_best"),
+        F.sum("streak_days").alias("days_trending"),
+    )
+    return best.select("video_id", "_best.streak_days", "_best.streak_start", "_best.streak_end", "days_trending")
+
+
+def market_daily_summary(records: DataFrame) -> DataFrame:
+    """Per market and trending day: records, distinct videos and their summed views.
+
+    The market is the export file's folder.  Each video counts once per
+    market and day, with the views of its winning record there.
+    """
+    market = F.substring_index("export_file", "/", 1)
+    winner = F.max_by(F.col("views"), F.struct("export_file", "line_no"))
+    per_video = records.groupBy(market.alias("market"), "trending_day", "video_id").agg(
+        F.count(F.lit(1)).alias("_records"), winner.alias("_views")
+    )
+    return per_video.groupBy("market", "trending_day").agg(
+        F.sum("_records").alias("record_count"),
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("_views").alias("total_views"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.  ``{records}`` is replaced by a
 # subquery yielding the typed records (with ``value`` and ``channel_variant``).
@@ -323,6 +367,33 @@ WHERE canonical <> ''
 QUALIFY count(*) OVER (PARTITION BY canonical) >= 2
 """
 
+VIDEO_TRENDING_STREAKS_SQL = """
+WITH days AS (SELECT DISTINCT video_id, trending_day FROM {records} r),
+islands AS (
+  SELECT video_id, trending_day,
+         trending_day - CAST(row_number() OVER (PARTITION BY video_id ORDER BY trending_day) AS INTEGER) AS run
+  FROM days
+),
+runs AS (
+  SELECT video_id, count(*) AS streak_days, min(trending_day) AS streak_start, max(trending_day) AS streak_end
+  FROM islands GROUP BY video_id, run
+)
+SELECT video_id, streak_days, streak_start, streak_end,
+       CAST(sum(streak_days) OVER (PARTITION BY video_id) AS BIGINT) AS days_trending
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY streak_days DESC, streak_start) = 1
+"""
+
+MARKET_DAILY_SUMMARY_SQL = """
+SELECT market, trending_day, CAST(sum(n) AS BIGINT) AS record_count, count(*) AS videos,
+       CAST(sum(v) AS BIGINT) AS total_views
+FROM (
+  SELECT split_part(export_file, '/', 1) AS market, trending_day, video_id, count(*) AS n,
+         arg_max(views, (export_file, line_no)) AS v
+  FROM {records} r GROUP BY 1, 2, 3) t
+GROUP BY market, trending_day
+"""
+
 
 def _over_records(template: str) -> str:
     from trendrank.plans.records import TRENDING_RECORDS_SQL
@@ -345,3 +416,5 @@ TOP_VIDEOS_BY_VIEWS_SQL = _over_records(TOP_VIDEOS_BY_VIEWS_SQL)
 TOP_TAGS_SQL = _over_records(TOP_TAGS_SQL)
 REPEATED_VIDEO_DAYS_SQL = _over_records(REPEATED_VIDEO_DAYS_SQL)
 CHANNEL_NAME_VARIANTS_SQL = _over_records(CHANNEL_NAME_VARIANTS_SQL)
+VIDEO_TRENDING_STREAKS_SQL = _over_records(VIDEO_TRENDING_STREAKS_SQL)
+MARKET_DAILY_SUMMARY_SQL = _over_records(MARKET_DAILY_SUMMARY_SQL)
