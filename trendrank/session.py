@@ -31,3 +31,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint folder, for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+# Target bytes per shuffle partition and per scan split on large inputs.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min_partitions: int = 200) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of export lines.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    before adaptive execution coalesces small ones; adaptive execution also
+    splits skewed join partitions and reads files in splits of the same
+    size.  Apply with ``spark.conf.set(key, value)`` for each item, or pass
+    them to the session builder.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
