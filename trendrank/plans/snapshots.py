@@ -141,10 +141,12 @@ def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str
     all other partitions stay untouched.  Running it again with the same
     records rewrites the same rows.
     """
-    incoming = export_rows(records)
+    checkpoint_root(spark)
+    # One winner per key, written once: both the list of touched days and the
+    # merge read it, so the records are parsed a single time.
+    incoming = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS).checkpoint()
     days = incoming.select("trending_day").distinct()
     current = read_snapshot_table(spark, path).join(days, "trending_day", "left_semi")
-    checkpoint_root(spark)
     merged = _clustered(merge_snapshot_rows(current, incoming)).checkpoint()
     (
         merged.write.mode("overwrite")
