@@ -14,6 +14,7 @@ T1, T2 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
 
 def _snapshots(spark):
+    # Made-up snapshot loads and export records for a handful of keys.
     return spark.createDataFrame([
         ("v1", D1, "A", 10, 1, 0, 1, T1),
         ("v1", D1, "A", 11, 1, 0, 1, T2),   # the later load of the same key wins

@@ -10,7 +10,7 @@ the local numbers into global ones through a broadcast join.
 Both uses of the numbered rows must see the same partitions, so they are
 written once with ``checkpoint()`` to the session's shared checkpoint folder;
 that also makes the result independent of task retries.  Rows that tie on
-the sort key are copies by contract, so a per-row scan id breaks the tie:
+the sort key must be copies, so a per-row scan id breaks the tie:
 it keeps the order deterministic and lets the range partitioner split a
 heavily repeated line across tasks.
 """

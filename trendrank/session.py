@@ -13,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach.  Only when the session names none (a local run or a test) is a fresh
-    local folder set as the checkpoint folder.
+    reach, and it must be set.  Only a local session that names none (a local
+    run or a test) gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="trendrank-checkpoints-"))
     return sc.getCheckpointDir()
 
