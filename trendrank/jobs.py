@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendrank.plans import fields as field_plans
 from trendrank.plans import lines as line_plans
 from trendrank.plans import records as record_plans
 from trendrank.plans import refresh as refresh_plans
@@ -78,6 +79,32 @@ def refresh_video_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_plans.refresh_video_reports(spark, export_lines(spark, base_dir), output_dir)
 
 
+# Field-level views ------------------------------------------------------------
+
+def split_fields_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.field_table(export_lines(spark, base_dir))
+
+
+def split_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.field_table(export_lines(spark, base_dir), unquoted=True)
+
+
+def join_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.rejoined_lines(export_lines(spark, base_dir))
+
+
+def drop_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.lines_without_header(export_lines(spark, base_dir))
+
+
+def require_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.lines_with_field(export_lines(spark, base_dir))
+
+
+def filter_date_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_plans.lines_with_date_shape(export_lines(spark, base_dir))
+
+
 # Record parsing -------------------------------------------------------------
 
 def parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
