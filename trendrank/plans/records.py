@@ -116,20 +116,17 @@ def export_rejected_lines(lines: DataFrame) -> DataFrame:
 def export_quality_summary(lines: DataFrame) -> DataFrame:
     """Per export file: line counts by outcome, delivery time and repeated rows.
 
-    ``lines`` must carry ``ingested_at``.  Copies of a line share its
-    ``(export_file, line_no)``, so repeated rows are counted per that key: a
-    first aggregate on the key (partial in every task) counts copies, and a
-    second one per file sums everything.  Only small counters are shuffled.
+    ``lines`` must carry ``ingested_at``.  Outcome counts come from one
+    aggregate per file over the judged lines, partial in every task, so only
+    a few counters per file are shuffled.  Copies of a line share its
+    ``(export_file, line_no)``, so repeated rows are counted from those two
+    key columns alone, without parsing; the two per-file tables are joined.
     """
-    judged = classify_lines(lines, keep=("ingested_at",))
+    judged = classify_lines(lines)
     reason = F.col("reason")
-
-    def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    per_line = judged.groupBy("export_file", "line_no").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("ingested_at").alias("ingested_at"),
+    count_if = F.count_if
+    outcomes = judged.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("total_lines"),
         count_if(reason.isNull()).alias("valid_rows"),
         count_if(reason == "blank").alias("blank_lines"),
         count_if(reason == "header").alias("header_lines"),
@@ -138,15 +135,14 @@ def export_quality_summary(lines: DataFrame) -> DataFrame:
         count_if(reason == "trending_date").alias("bad_trending_date"),
         count_if(reason.isNull() & ~F.col("views_parsed")).alias("unparsed_views"),
     )
-    per_file = per_line.groupBy("export_file").agg(
-        F.min("ingested_at").alias("ingested_at"),
-        F.sum("rows").alias("total_lines"),
-        *[F.sum(c).alias(c) for c in ("valid_rows", "blank_lines", "header_lines", "bad_field_count",
-                                      "bad_video_id", "bad_trending_date", "unparsed_views")],
-        F.sum(F.col("rows") - 1).alias("duplicate_rows"),
+    copies = lines.groupBy("export_file", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("ingested_at").alias("_ingested_at")
+    )
+    deliveries = copies.groupBy("export_file").agg(
+        F.min("_ingested_at").alias("ingested_at"), F.sum(F.col("_copies") - 1).alias("duplicate_rows")
     )
     week = F.regexp_extract("export_file", r"trending_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return per_file.select(
+    return outcomes.join(deliveries, "export_file").select(
         "export_file",
         F.substring_index("export_file", "/", 1).alias("market"),
         F.when(week != "", F.try_to_date(week, "yyyy-MM-dd")).alias("week_start"),
