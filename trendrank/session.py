@@ -45,8 +45,10 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
     Shuffle partitions are sized so each holds about ``partition_bytes``
     before adaptive execution coalesces small ones; adaptive execution also
     splits skewed join partitions and reads files in splits of the same
-    size.  Apply with ``spark.conf.set(key, value)`` for each item, or pass
-    them to the session builder.
+    size.  Streams keep their keyed state (running totals, open windows) in
+    RocksDB, so state larger than executor memory spills to local disk and is
+    checkpointed incrementally.  Apply with ``spark.conf.set(key, value)`` for
+    each item before starting queries, or pass them to the session builder.
     """
     partitions = max(min_partitions, -(-input_bytes // partition_bytes))
     return {
@@ -57,4 +59,6 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
