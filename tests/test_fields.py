@@ -64,6 +64,13 @@ def test_leading_fields_match_full_split(spark):
         assert got == [f[:n] for f in full]
 
 
+def test_pick_field_defaults_on_short_rows(spark):
+    df = spark.createDataFrame([("a,b,c,d",), ("a,b",)], "v string")
+    got = [r[0] for r in df.select(FF.pick_field(FF.split_fields_raw("v"), 3, "UNKNOWN")).collect()]
+    assert got == ["d", "UNKNOWN"]
+    assert [r[0] for r in df.select(FF.pick_field(FF.split_fields_raw("v"), 3)).collect()] == ["d", None]
+
+
 def test_trim_field(spark):
     assert _one(spark, [i for i, _ in TRIM], FF.trim_field) == [o for _, o in TRIM]
 

@@ -51,8 +51,3 @@ def drop_header(lines: DataFrame, header: Column | str | None = None, value: str
     if isinstance(header, str):
         header = F.lit(header)
     return lines.where(~F.col(value).eqNullSafe(header))
-
-
-def keep_header_lines(lines: DataFrame, prefix: str, value: str = "value") -> DataFrame:
-    """Only the lines that start with the header prefix."""
-    return lines.where(F.col(value).startswith(prefix))
