@@ -161,3 +161,17 @@ def test_write_jobs_fail_when_output_exists(spark, tmp_path):
         RF.run_top_channels(spark, src, report)
     lines = [r.value for r in spark.read.text(report).collect()]
     assert sorted(lines) == sorted(GOLDEN_CHANNEL_REPORT)
+
+
+def test_raw_report_and_merged_file_writers(spark, tmp_path):
+    src = str(tmp_path / "lines.parquet")
+    line_table(spark, GOLDEN_INPUT).repartition(3).write.parquet(src)
+    raw = str(tmp_path / "raw")
+    report = {r.channel_title: r.total_views for r in RF.run_top_channels_raw_export(spark, src, raw).collect()}
+    assert report["Gamma"] == 900
+    merged = str(tmp_path / "merged")
+    RF.write_merged_normalized_file(spark.read.parquet(src), merged)
+    parts = [p for p in os.listdir(merged) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(merged, parts[0]), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[:-1] == GOLDEN_NORMALIZED
