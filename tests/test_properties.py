@@ -41,3 +41,20 @@ def test_scale_settings_size_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from trendrank.plans import videos as V
+
+    lines = as_line_table(read_table(spark, f"{data_dir}/odd", "export_lines"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            records = R.parse_trending_export(lines)
+            instants = sorted(r[0] for r in records.select(F.unix_micros("publish_time")).collect() if r[0] is not None)
+            seen.append((instants, as_bag(V.publish_to_trend_lag(records).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
