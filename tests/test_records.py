@@ -119,3 +119,35 @@ def test_market_summary_counts_each_video_once_per_day(spark):
     got = sorted(tuple(r) for r in V.market_daily_summary(R.parse_trending_export(lines)).collect())
     day = dt.date(2024, 1, 3)
     assert got == [("de", day, 1, 1, 7), ("us", day, 3, 2, 17)]
+
+
+def test_title_changes_use_each_days_winner(spark):
+    texts = [
+        EXPORT_HEADER,
+        rec(vid="AAAAAAAAAAA", day="24.01.01", title="Old"),
+        rec(vid="AAAAAAAAAAA", day="24.02.01", title="Stale"),
+        rec(vid="AAAAAAAAAAA", day="24.02.01", title="New"),
+        rec(vid="BBBBBBBBBBB", day="24.01.01", title="Same"),
+        rec(vid="BBBBBBBBBBB", day="24.02.01", title="Same"),
+    ]
+    got = [tuple(r) for r in V.video_title_changes(R.parse_trending_export(line_table(spark, texts))).collect()]
+    assert got == [("AAAAAAAAAAA", 2, dt.date(2024, 1, 1), dt.date(2024, 1, 2), "Old", "New")]
+
+
+def test_late_export_files(spark):
+    rows = [
+        ("m/trending_2024-01-01.csv", 1, "x", dt.datetime(2024, 1, 20)),   # after the next week's file
+        ("m/trending_2024-01-08.csv", 1, "x", dt.datetime(2024, 1, 15)),
+        ("m/trending_2024-01-15.csv", 1, "x", None),
+        ("n/trending_2024-01-01.csv", 1, "x", dt.datetime(2024, 1, 8)),
+        ("n/notes.csv", 1, "x", dt.datetime(2024, 1, 1)),
+    ]
+    lines = spark.createDataFrame(rows, "export_file string, line_no bigint, value string, ingested_at timestamp")
+    got = {r.export_file: (r.next_delivery, r.late) for r in R.late_export_files(lines).collect()}
+    assert got == {
+        "m/trending_2024-01-01.csv": (dt.datetime(2024, 1, 15), True),
+        "m/trending_2024-01-08.csv": (None, None),
+        "m/trending_2024-01-15.csv": (None, None),
+        "n/trending_2024-01-01.csv": (None, None),
+        "n/notes.csv": (None, None),
+    }

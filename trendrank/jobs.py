@@ -189,6 +189,14 @@ def market_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return video_plans.market_daily_summary(_records(spark, base_dir))
 
 
+def video_title_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return video_plans.video_title_changes(_records(spark, base_dir))
+
+
+def late_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return record_plans.late_export_files(export_lines(spark, base_dir, keep=("ingested_at",)))
+
+
 # Snapshots ------------------------------------------------------------------
 
 def upsert_video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

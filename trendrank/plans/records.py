@@ -18,7 +18,7 @@ the records and the quarantine are two filters over the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendrank.functions.fields import HEADER_PREFIX, SIGNED_DIGITS, clean_field, split_fields_raw, trim_field, unquote
@@ -151,6 +151,33 @@ def export_quality_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_export_files(lines: DataFrame) -> DataFrame:
+    """Export files delivered after a later week's file of the same market.
+
+    ``lines`` must carry ``ingested_at``.  Per file: market, week_start and
+    the earliest ingested_at; ``next_delivery`` is the earliest delivery of
+    any file of the same market for a later week, and ``late`` says whether
+    this file arrived after it.  Files without a known week or delivery time
+    are listed with ``late`` null.  The window runs over one row per file.
+    """
+    week = F.regexp_extract("export_file", r"trending_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    files = lines.groupBy("export_file").agg(F.min("ingested_at").alias("ingested_at")).select(
+        "export_file",
+        F.substring_index("export_file", "/", 1).alias("market"),
+        F.when(week != "", F.try_to_date(week, "yyyy-MM-dd")).alias("week_start"),
+        "ingested_at",
+    )
+    per_week = files.groupBy("market", "week_start").agg(F.min("ingested_at").alias("_week_first"))
+    following = Window.partitionBy("market").orderBy("week_start").rowsBetween(1, Window.unboundedFollowing)
+    next_delivery = per_week.where(F.col("week_start").isNotNull()).select(
+        "market", "week_start", F.min("_week_first").over(following).alias("next_delivery")
+    )
+    joined = files.join(next_delivery, ["market", "week_start"], "left")
+    late = F.when(F.col("ingested_at").isNotNull() & F.col("next_delivery").isNotNull(),
+                  F.col("ingested_at") > F.col("next_delivery"))
+    return joined.select("export_file", "market", "week_start", "ingested_at", "next_delivery", late.alias("late"))
+
+
 def run_parse_trending_export(spark: SparkSession, input_path: str, records_path: str, quarantine_path: str,
                               mode: str = "errorifexists") -> None:
     """Write the typed records and the quarantine of an export-line table as Parquet tables."""
@@ -259,3 +286,20 @@ SELECT c.export_file,
 FROM c JOIN dup ON c.export_file = dup.export_file
 GROUP BY c.export_file
 """
+
+LATE_EXPORT_FILES_SQL = """
+WITH files AS (
+  SELECT export_file, split_part(export_file, '/', 1) AS market,
+         TRY_CAST(nullif(regexp_extract(export_file, 'trending_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS week_start,
+         min(ingested_at) AS ingested_at
+  FROM export_lines GROUP BY export_file
+)
+SELECT f.export_file, f.market, f.week_start, f.ingested_at,
+       (SELECT min(g.ingested_at) FROM files g
+        WHERE g.market = f.market AND g.week_start > f.week_start) AS next_delivery,
+       CASE WHEN f.ingested_at IS NOT NULL AND f.week_start IS NOT NULL
+                 AND (SELECT min(g.ingested_at) FROM files g WHERE g.market = f.market AND g.week_start > f.week_start) IS NOT NULL
+            THEN f.ingested_at > (SELECT min(g.ingested_at) FROM files g WHERE g.market = f.market AND g.week_start > f.week_start)
+       END AS late
+FROM files f
+"""

@@ -242,6 +242,23 @@ def market_daily_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def video_title_changes(records: DataFrame) -> DataFrame:
+    """Videos retitled while trending: more than one title among their daily records.
+
+    Uses each day's winning record, so a stale repeat of a day does not
+    count as a change.  Columns: the number of distinct titles, and the
+    titles on the first and last trending day.
+    """
+    per_video = daily_records(records).groupBy("video_id").agg(
+        F.count_distinct("title").alias("titles"),
+        F.min("trending_day").alias("first_day"),
+        F.max("trending_day").alias("last_day"),
+        F.min_by("title", "trending_day").alias("first_title"),
+        F.max_by("title", "trending_day").alias("last_title"),
+    )
+    return per_video.where(F.col("titles") >= 2)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.  ``{records}`` is replaced by a
 # subquery yielding the typed records (with ``value`` and ``channel_variant``).
@@ -394,6 +411,12 @@ FROM (
 GROUP BY market, trending_day
 """
 
+VIDEO_TITLE_CHANGES_SQL = "WITH" + _DAILY_SQL + """
+SELECT video_id, count(DISTINCT title) AS titles, min(trending_day) AS first_day, max(trending_day) AS last_day,
+       arg_min_null(title, trending_day) AS first_title, arg_max_null(title, trending_day) AS last_title
+FROM daily GROUP BY video_id HAVING count(DISTINCT title) >= 2
+"""
+
 
 def _over_records(template: str) -> str:
     from trendrank.plans.records import TRENDING_RECORDS_SQL
@@ -418,3 +441,4 @@ REPEATED_VIDEO_DAYS_SQL = _over_records(REPEATED_VIDEO_DAYS_SQL)
 CHANNEL_NAME_VARIANTS_SQL = _over_records(CHANNEL_NAME_VARIANTS_SQL)
 VIDEO_TRENDING_STREAKS_SQL = _over_records(VIDEO_TRENDING_STREAKS_SQL)
 MARKET_DAILY_SUMMARY_SQL = _over_records(MARKET_DAILY_SUMMARY_SQL)
+VIDEO_TITLE_CHANGES_SQL = _over_records(VIDEO_TITLE_CHANGES_SQL)
