@@ -151,3 +151,17 @@ def test_late_export_files(spark):
         "n/trending_2024-01-01.csv": (None, None),
         "n/notes.csv": (None, None),
     }
+
+
+def test_written_records_feed_the_statistics(spark, tmp_path, data_dir):
+    from conftest import as_bag
+    from trendrank.functions.records import RECORD_SCHEMA
+
+    source = f"{data_dir}/odd/export_lines.parquet"
+    records_path, quarantine_path = str(tmp_path / "records"), str(tmp_path / "quarantine")
+    R.run_parse_trending_export(spark, source, records_path, quarantine_path)
+    stored = spark.read.parquet(records_path)
+    assert [(f.name, f.dataType) for f in stored.schema.fields] == [(f.name, f.dataType) for f in RECORD_SCHEMA.fields]
+    lines = spark.read.parquet(source).select("export_file", "line_no", "value")
+    assert as_bag(V.latest_video_stats(stored).collect()) == as_bag(V.latest_video_stats(R.parse_trending_export(lines)).collect())
+    assert spark.read.parquet(quarantine_path).count() == R.export_rejected_lines(lines).count()
