@@ -273,7 +273,7 @@ dup AS (SELECT export_file, CAST(sum(n - 1) AS BIGINT) AS duplicate_rows
 SELECT c.export_file,
   split_part(c.export_file, '/', 1) AS market,
   TRY_CAST(nullif(regexp_extract(c.export_file, 'trending_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE) AS week_start,
-  min(ingested_at) AS ingested_at,
+  CAST(min(ingested_at) AS TIMESTAMP) AS ingested_at,
   count(*) AS total_lines,
   count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
   count(*) FILTER (WHERE reason = 'blank') AS blank_lines,
@@ -294,9 +294,9 @@ WITH files AS (
          min(ingested_at) AS ingested_at
   FROM export_lines GROUP BY export_file
 )
-SELECT f.export_file, f.market, f.week_start, f.ingested_at,
-       (SELECT min(g.ingested_at) FROM files g
-        WHERE g.market = f.market AND g.week_start > f.week_start) AS next_delivery,
+SELECT f.export_file, f.market, f.week_start, CAST(f.ingested_at AS TIMESTAMP) AS ingested_at,
+       CAST((SELECT min(g.ingested_at) FROM files g
+             WHERE g.market = f.market AND g.week_start > f.week_start) AS TIMESTAMP) AS next_delivery,
        CASE WHEN f.ingested_at IS NOT NULL AND f.week_start IS NOT NULL
                  AND (SELECT min(g.ingested_at) FROM files g WHERE g.market = f.market AND g.week_start > f.week_start) IS NOT NULL
             THEN f.ingested_at > (SELECT min(g.ingested_at) FROM files g WHERE g.market = f.market AND g.week_start > f.week_start)
