@@ -140,3 +140,7 @@ def test_normalize_matches_python_model(spark):
 
     lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(400)]
     assert _one(spark, lines, FF.normalize_line) == [model(x) for x in lines]
+    assert _one(spark, lines, FF.split_fields_raw) == [split(x) for x in lines]
+    assert _one(spark, lines, FF.split_fields) == [[f.replace('"', "") for f in split(x)] for x in lines]
+    staged = FF.normalize_value(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [r.value for r in staged.collect()] == [model(x) for x in lines]
