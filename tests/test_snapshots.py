@@ -72,3 +72,10 @@ def test_merge_order_does_not_matter(spark, tmp_path):
     for row in reversed(records.collect()):
         S.merge_into_snapshot_table(spark, spark.createDataFrame([row], REC), table)
     assert as_bag(S.read_snapshot_table(spark, table).select(*S.RESULT_COLUMNS).collect()) == as_bag(EXPECTED)
+
+
+def test_first_merge_creates_the_table(spark, tmp_path):
+    table = str(tmp_path / "new")
+    S.merge_into_snapshot_table(spark, _records(spark), table)
+    got = S.read_snapshot_table(spark, table).select(*S.RESULT_COLUMNS).collect()
+    assert as_bag(got) == as_bag([e for e in EXPECTED if e[-1] == "export"])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendrank.operators.merge import newest_per_key
+from trendrank.operators.sinks import path_exists
 from trendrank.session import checkpoint_root
 
 SNAPSHOT_KEY = ("video_id", "trending_day")
@@ -135,13 +136,18 @@ def create_snapshot_table(snapshots: DataFrame, path: str, mode: str = "errorife
 
 
 def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Update and insert ``records`` into the table at ``path`` in place.
+    """Update and insert ``records`` into the table at ``path`` in place (creating it if absent).
 
     Only partitions holding an incoming trending day are read and rewritten;
     all other partitions stay untouched.  Running it again with the same
     records rewrites the same rows.
     """
     checkpoint_root(spark)
+    if not path_exists(spark, path):
+        # First load: the records alone make the table.
+        rows = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS)
+        _clustered(rows).write.partitionBy("trending_day").parquet(path)
+        return
     # One winner per key, written once: both the list of touched days and the
     # merge read it, so the records are parsed a single time.
     incoming = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS).checkpoint()

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendrank.functions.fields import format_channel_report
 from trendrank.functions.records import EXPORT_HEADER, RECORD_COLUMNS
 from trendrank.operators.ranking import top_k
+from trendrank.operators.sinks import path_exists
 from trendrank.plans.lines import counts_per_publish_date, line_facts, normalize_publish_time, totals_per_channel
 from trendrank.plans.records import classify_lines
 from trendrank.plans.snapshots import merge_into_snapshot_table
@@ -35,15 +36,10 @@ LINE_STREAM_SCHEMA = "export_file string, line_no bigint, value string, ingested
 BATCH_COLUMN = "batch_id"
 
 
-def _status(spark: SparkSession, path: str):
+def _is_file(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath) if fs.exists(jpath) else None
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    status = _status(spark, path)
-    return status is not None and status.isFile()
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,7 +79,7 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
 
     When no batch has written anything yet, an empty table with ``schema``.
     """
-    if schema is not None and _status(spark, root) is None:
+    if schema is not None and not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(root).drop(BATCH_COLUMN)
 
