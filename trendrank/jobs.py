@@ -35,46 +35,57 @@ def _records(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) ->
 # Line-level jobs ------------------------------------------------------------
 
 def normalize_publish_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export line with its publish-time field cut to ten characters."""
     return line_plans.normalize_publish_time(export_lines(spark, base_dir))
 
 
 def merged_normalized_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The normalized lines numbered from 1 in file and line order."""
     return refresh_plans.merged_normalized_file(export_lines(spark, base_dir))
 
 
 def top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten channels with the most summed views over the normalized lines."""
     return line_plans.top_channels(export_lines(spark, base_dir))
 
 
 def top_publish_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten date-shaped publish dates with the most normalized lines."""
     return line_plans.top_publish_dates(export_lines(spark, base_dir))
 
 
 def top_channels_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The channel report over the lines as stored, without normalization."""
     return line_plans.top_channels_raw_export(export_lines(spark, base_dir))
 
 
 def channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed views and line counts for every channel."""
     return line_plans.channel_view_totals(export_lines(spark, base_dir))
 
 
 def publish_date_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line counts for every date-shaped publish date."""
     return line_plans.publish_date_counts(export_lines(spark, base_dir))
 
 
 def top_channels_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channels ranked in the top ten, keeping every tie at the cut."""
     return line_plans.top_channels_with_ties(export_lines(spark, base_dir))
 
 
 def top_channels_per_publish_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publish date, the ten channels with the most summed views."""
     return line_plans.top_channels_per_publish_date(export_lines(spark, base_dir))
 
 
 def distinct_videos_per_publish_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publish date, counting lines and distinct video ids."""
     return line_plans.distinct_videos_per_publish_date(export_lines(spark, base_dir))
 
 
 def refresh_video_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalize, write every output under a fresh folder, and return both reports' lines."""
     output_dir = scratch_path(spark, "video-reports")
     return refresh_plans.refresh_video_reports(spark, export_lines(spark, base_dir), output_dir)
 
@@ -82,118 +93,146 @@ def refresh_video_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 # Field-level views ------------------------------------------------------------
 
 def split_fields_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of every line, quotes kept."""
     return field_plans.field_table(export_lines(spark, base_dir))
 
 
 def split_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of every line, quotes deleted."""
     return field_plans.field_table(export_lines(spark, base_dir), unquoted=True)
 
 
 def join_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line split and joined again."""
     return field_plans.rejoined_lines(export_lines(spark, base_dir))
 
 
 def drop_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines not equal to the first line."""
     return field_plans.lines_without_header(export_lines(spark, base_dir))
 
 
 def require_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines that have a publish-time field."""
     return field_plans.lines_with_field(export_lines(spark, base_dir))
 
 
 def filter_date_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines whose publish-time field is date-shaped."""
     return field_plans.lines_with_date_shape(export_lines(spark, base_dir))
 
 
 # Record parsing -------------------------------------------------------------
 
 def parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed trending records."""
     return record_plans.parse_trending_export(export_lines(spark, base_dir))
 
 
 def export_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines that are not records, with the first reason each failed."""
     return record_plans.export_rejected_lines(export_lines(spark, base_dir))
 
 
 def export_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export file: line counts by outcome, repeats and delivery time."""
     return record_plans.export_quality_summary(export_lines(spark, base_dir, keep=("ingested_at",)))
 
 
 # Videos, days and channels --------------------------------------------------
 
 def latest_video_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: first and last trending day and the counts of its latest record."""
     return video_plans.latest_video_stats(_records(spark, base_dir))
 
 
 def top_channels_by_latest_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top channels when each video counts once, at its latest views."""
     return video_plans.top_channels_by_latest_views(_records(spark, base_dir))
 
 
 def longest_trending_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten videos that trended on the most days."""
     return video_plans.longest_trending_videos(_records(spark, base_dir))
 
 
 def category_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos and latest views per category, with the category name."""
     return video_plans.category_view_totals(_records(spark, base_dir), category_names(spark, base_dir))
 
 
 def channel_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel: summed latest counts and likes per view."""
     return video_plans.channel_engagement(_records(spark, base_dir))
 
 
 def video_view_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views on the first and last trending day of videos that trended twice or more."""
     return video_plans.video_view_growth(_records(spark, base_dir))
 
 
 def publish_to_trend_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos per number of days from publishing to first trending."""
     return video_plans.publish_to_trend_lag(_records(spark, base_dir))
 
 
 def new_trending_videos_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trending day, new and returning videos."""
     return video_plans.new_trending_videos_per_day(_records(spark, base_dir))
 
 
 def trending_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trending day, records and distinct videos."""
     return video_plans.trending_day_counts(_records(spark, base_dir))
 
 
 def daily_channel_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trending day and channel, records and summed views."""
     return video_plans.daily_channel_views(_records(spark, base_dir))
 
 
 def daily_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trending day, the ten channels with the most summed views."""
     return video_plans.daily_top_channels(_records(spark, base_dir))
 
 
 def top_videos_by_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten videos with the highest views on any record."""
     return video_plans.top_videos_by_views(_records(spark, base_dir))
 
 
 def top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tags carried by the most distinct videos."""
     return video_plans.top_tags(_records(spark, base_dir))
 
 
 def repeated_video_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(video, day) pairs on several records, with distinct line texts and files."""
     return video_plans.repeated_video_days(_records(spark, base_dir, extra=("value",)))
 
 
 def channel_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel titles that differ only in case or surrounding blanks."""
     return video_plans.channel_name_variants(_records(spark, base_dir, extra=("channel_variant",)))
 
 
 def video_trending_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, its longest run of consecutive trending days."""
     return video_plans.video_trending_streaks(_records(spark, base_dir))
 
 
 def market_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per market and trending day, records, videos and summed views."""
     return video_plans.market_daily_summary(_records(spark, base_dir))
 
 
 def video_title_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos with more than one title among their daily records."""
     return video_plans.video_title_changes(_records(spark, base_dir))
 
 
 def late_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export files delivered after a later week's file of their market."""
     return record_plans.late_export_files(export_lines(spark, base_dir, keep=("ingested_at",)))
 
 
@@ -208,24 +247,29 @@ def upsert_video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_count_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys where the winning export reports fewer views than the snapshot."""
     return snapshot_plans.snapshot_count_regressions(_records(spark, base_dir), video_snapshots(spark, base_dir))
 
 
 # Sketches -------------------------------------------------------------------
 
 def approx_distinct_videos_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct videos per channel (HLL sketches)."""
     return sketch_plans.approx_distinct_videos_per_channel(_records(spark, base_dir))
 
 
 def approx_distinct_videos_per_publish_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact line counts and estimated distinct videos per publish date."""
     return sketch_plans.approx_distinct_videos_per_publish_date(export_lines(spark, base_dir))
 
 
 def approx_median_views_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact record counts and approximate median views per channel."""
     return sketch_plans.approx_median_views_per_channel(_records(spark, base_dir))
 
 
 def approx_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A top-ten channel report from per-task heavy-hitter summaries."""
     return sketch_plans.approx_top_channels(export_lines(spark, base_dir))
 
 
@@ -244,12 +288,14 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_normalize_publish_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The normalized lines, written by a stream run to completion."""
     out, ckpt = _stream_dirs(spark, "stream-normalize")
     _run(streams.start_normalize_publish_time(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
     return streams.normalized_stream_rows(spark, out)
 
 
 def stream_parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed records, written by a stream run to completion."""
     out, ckpt = _stream_dirs(spark, "stream-parse")
     lines = streams.line_stream(spark, table_path(base_dir, "export_lines"))
     _run(streams.start_parse_trending_export(lines, f"{out}/records", f"{out}/quarantine", ckpt))
@@ -257,24 +303,28 @@ def stream_parse_trending_export(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running channel totals of a stream, after all lines arrived."""
     out, ckpt = _stream_dirs(spark, "stream-channel-totals")
     _run(streams.start_channel_view_totals(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
     return streams.latest_per_key(spark, out, "channel_title").select("channel_title", "total_views", "line_count")
 
 
 def stream_publish_date_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running publish-date counts of a stream, after all lines arrived."""
     out, ckpt = _stream_dirs(spark, "stream-date-counts")
     _run(streams.start_publish_date_counts(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
     return streams.latest_per_key(spark, out, "publish_date").select("publish_date", "video_count")
 
 
 def stream_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top-ten channel report a stream rewrote after its last batch."""
     out, ckpt = _stream_dirs(spark, "stream-top-channels")
     _run(streams.start_top_channels(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
     return spark.read.parquet(f"{out}/report").select("rank", "channel_title", "total_views")
 
 
 def stream_upsert_video_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot table after a stream merged every batch into it."""
     out, ckpt = _stream_dirs(spark, "stream-snapshots")
     snapshot_plans.create_snapshot_table(video_snapshots(spark, base_dir), out)
     _run(streams.start_upsert_video_snapshots(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
