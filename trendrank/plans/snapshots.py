@@ -12,8 +12,8 @@ The merge is a union plus one keyed ``max_by`` reduction (see
 selects the same rows.
 
 On disk the table is Parquet partitioned by ``trending_day``.  A merge reads
-only the partitions that the incoming records touch (a semi join on the
-partition column, which Spark turns into partition pruning), writes the
+only the partitions that the incoming records touch (their days, a short
+list, become a partition filter), writes the
 merged rows to the checkpoint folder to cut the read-then-overwrite cycle,
 and replaces just those partitions with dynamic partition overwrite.  Other
 partitions are not rewritten.
@@ -125,6 +125,25 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("trending_day", "video_id")
 
 
+# Most touched days that are listed as a partition filter; beyond it the
+# table is semi-joined with the touched days instead.
+MAX_LISTED_DAYS = 10000
+
+
+def _touched_partitions(table: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of ``table`` in the day partitions listed in ``days``.
+
+    The distinct days of a load are few (one per calendar day it covers), so
+    they are brought to the driver, checked against ``MAX_LISTED_DAYS``, and
+    used as a partition filter: Spark then lists and reads only those
+    partition folders.  A larger set falls back to a semi join.
+    """
+    listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
+    if len(listed) > MAX_LISTED_DAYS:
+        return table.join(days, "trending_day", "left_semi")
+    return table.where(F.col("trending_day").isin(listed))
+
+
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
 
@@ -151,8 +170,7 @@ def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str
     # One winner per key, written once: both the list of touched days and the
     # merge read it, so the records are parsed a single time.
     incoming = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS).checkpoint()
-    days = incoming.select("trending_day").distinct()
-    current = read_snapshot_table(spark, path).join(days, "trending_day", "left_semi")
+    current = _touched_partitions(read_snapshot_table(spark, path), incoming.select("trending_day").distinct())
     merged = _clustered(merge_snapshot_rows(current, incoming)).checkpoint()
     (
         merged.write.mode("overwrite")
