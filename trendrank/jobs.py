@@ -306,14 +306,16 @@ def stream_channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running channel totals of a stream, after all lines arrived."""
     out, ckpt = _stream_dirs(spark, "stream-channel-totals")
     _run(streams.start_channel_view_totals(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
-    return streams.latest_per_key(spark, out, "channel_title").select("channel_title", "total_views", "line_count")
+    totals = streams.latest_per_key(spark, out, "channel_title", "channel_title string, total_views bigint, line_count bigint")
+    return totals.select("channel_title", "total_views", "line_count")
 
 
 def stream_publish_date_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running publish-date counts of a stream, after all lines arrived."""
     out, ckpt = _stream_dirs(spark, "stream-date-counts")
     _run(streams.start_publish_date_counts(streams.line_stream(spark, table_path(base_dir, "export_lines")), out, ckpt))
-    return streams.latest_per_key(spark, out, "publish_date").select("publish_date", "video_count")
+    counts = streams.latest_per_key(spark, out, "publish_date", "publish_date string, video_count bigint")
+    return counts.select("publish_date", "video_count")
 
 
 def stream_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,8 +84,13 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
-def latest_per_key(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """The newest row per key from a change log written batch by batch."""
+def latest_per_key(spark: SparkSession, root: str, key: str, schema: str | None = None) -> DataFrame:
+    """The newest row per key from a change log written batch by batch.
+
+    When no batch has written anything yet, an empty table with ``schema``.
+    """
+    if schema is not None and not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(root)
     rest = [c for c in log.columns if c not in (key, BATCH_COLUMN)]
     newest = log.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_row"))
