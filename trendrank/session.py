@@ -47,7 +47,8 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
     splits skewed join partitions and reads files in splits of the same
     size.  Streams keep their keyed state (running totals, open windows) in
     RocksDB, so state larger than executor memory spills to local disk and is
-    checkpointed incrementally.  Apply with ``spark.conf.set(key, value)`` for
+    checkpointed incrementally.  Spark removes the files of a checkpointed
+    DataFrame once nothing refers to it.  Apply with ``spark.conf.set(key, value)`` for
     each item before starting queries, or pass them to the session builder.
     """
     partitions = max(min_partitions, -(-input_bytes // partition_bytes))
@@ -61,4 +62,5 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
