@@ -48,8 +48,9 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
     size.  Streams keep their keyed state (running totals, open windows) in
     RocksDB, so state larger than executor memory spills to local disk and is
     checkpointed incrementally.  Spark removes the files of a checkpointed
-    DataFrame once nothing refers to it.  Apply with ``spark.conf.set(key, value)`` for
-    each item before starting queries, or pass them to the session builder.
+    DataFrame once nothing refers to it.  Pass them to the session builder
+    (the checkpoint cleanup is read only when the session starts; the SQL
+    settings can also be changed later with ``spark.conf.set``).
     """
     partitions = max(min_partitions, -(-input_bytes // partition_bytes))
     return {
