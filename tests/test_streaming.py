@@ -89,6 +89,10 @@ def test_top_channel_stream(spark, source, tmp_path):
     got = spark.read.parquet(f"{out}/report").orderBy("rank").collect()
     expected = L.top_channels(lines, header=EXPORT_HEADER).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+    parts = [p for p in os.listdir(f"{out}/lines") if p.startswith("part-")]
+    with open(os.path.join(out, "lines", parts[0]), encoding="utf-8") as fh:
+        written = fh.read().split("\n")[:-1]
+    assert written == [f'("{r.channel_title}",{r.total_views})' for r in expected]
 
 
 def test_snapshot_stream(spark, source, tmp_path, data_dir):
