@@ -1,5 +1,8 @@
 """Physical plans: no Python on the line paths, no exchange where none is needed."""
 
+import contextlib
+import io
+
 import pytest
 
 from conftest import line_table
@@ -9,7 +12,11 @@ from trendrank.plans import videos as V
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
