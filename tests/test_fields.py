@@ -144,3 +144,22 @@ def test_normalize_matches_python_model(spark):
     assert _one(spark, lines, FF.split_fields) == [[f.replace('"', "") for f in split(x)] for x in lines]
     staged = FF.normalize_value(spark.createDataFrame([(x,) for x in lines], "value string"))
     assert [r.value for r in staged.collect()] == [model(x) for x in lines]
+
+
+def test_parse_long_matches_python_model(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    pieces = ["0", "1", "9", "+", "-", " ", "\t", ".", ",", "e", "٣", "\x7f", "9223372036854775807", "9223372036854775808"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(500)]
+
+    def model(text):
+        s = text.strip("".join(chr(c) for c in range(0x21)))
+        if not re.fullmatch(r"[+-]?[0-9]+", s, flags=re.ASCII):
+            return 0
+        value = int(s)
+        return value if -(2**63) <= value < 2**63 else 0
+
+    got = _one(spark, texts, lambda c: FF.parse_long(FF.trim_field(c)))
+    assert got == [model(t) for t in texts]
