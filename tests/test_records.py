@@ -165,3 +165,44 @@ def test_written_records_feed_the_statistics(spark, tmp_path, data_dir):
     lines = spark.read.parquet(source).select("export_file", "line_no", "value")
     assert as_bag(V.latest_video_stats(stored).collect()) == as_bag(V.latest_video_stats(R.parse_trending_export(lines)).collect())
     assert spark.read.parquet(quarantine_path).count() == R.export_rejected_lines(lines).count()
+
+
+def test_date_rules_match_python_calendar(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from trendrank.functions.records import publish_instant, trending_day
+
+    rng = random.Random(9)
+    days = [f"{rng.randint(0, 99):02d}.{rng.randint(0, 35):02d}.{rng.randint(0, 14):02d}" for _ in range(400)]
+    days += ["24.29.02", "23.29.02", "00.29.02", "24.1.01", "24.01.1", " 24.01.01", "24-01-01"]
+
+    def day_model(text):
+        try:
+            yy, dd, mm = text.split(".")
+            if not (len(yy) == len(dd) == len(mm) == 2 and (yy + dd + mm).isdigit()):
+                return None
+            return dt.date(2000 + int(yy), int(mm), int(dd))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(d,) for d in days], "t string")
+    assert [r[0] for r in df.select(trending_day(F.col("t"))).collect()] == [day_model(d) for d in days]
+
+    stamps = [f"2024-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}T{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}:"
+              f"{rng.randint(0, 61):02d}.{rng.randint(0, 999):03d}Z" for _ in range(400)]
+    stamps += ["2024-02-29T23:59:59.999Z", "2023-02-29T00:00:00.000Z", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00.000Z"]
+
+    def stamp_model(text):
+        try:
+            parsed = dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ")
+        except ValueError:
+            return None
+        return parsed if len(text) == 24 else None
+
+    df = spark.createDataFrame([(s,) for s in stamps], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(publish_instant(F.col("t")))).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    expected = [None if m is None else (m - epoch) // dt.timedelta(microseconds=1) for m in map(stamp_model, stamps)]
+    assert got == expected
