@@ -173,7 +173,12 @@ def top_tags(records: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 
 
 def repeated_video_days(records: DataFrame) -> DataFrame:
-    """(video, trending day) pairs on two or more records; ``records`` must carry ``value``."""
+    """(video, trending day) pairs on two or more records; ``records`` must carry ``value``.
+
+    ``distinct_lines`` compares whole line texts exactly, so each distinct
+    text is shuffled once per task (copies collapse before the exchange);
+    a hash of the text would shuffle less but could merge two texts.
+    """
     return (
         records.groupBy("video_id", "trending_day")
         .agg(
