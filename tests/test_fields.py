@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendrank.functions import fields as FF
+from trendrank.operators.normalize import normalize_value
 
 SPLIT_RAW = [
     ("", [""]),
@@ -142,7 +143,7 @@ def test_normalize_matches_python_model(spark):
     assert _one(spark, lines, FF.normalize_line) == [model(x) for x in lines]
     assert _one(spark, lines, FF.split_fields_raw) == [split(x) for x in lines]
     assert _one(spark, lines, FF.split_fields) == [[f.replace('"', "") for f in split(x)] for x in lines]
-    staged = FF.normalize_value(spark.createDataFrame([(x,) for x in lines], "value string"))
+    staged = normalize_value(spark.createDataFrame([(x,) for x in lines], "value string"))
     assert [r.value for r in staged.collect()] == [model(x) for x in lines]
 
 

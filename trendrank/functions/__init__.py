@@ -20,7 +20,6 @@ from trendrank.functions.fields import (
     trim_field,
     truncate_field,
     keep_header,
-    normalize_value,
     fields_prefix,
     first_field,
     unquote,
@@ -46,7 +45,6 @@ __all__ = [
     "trim_field",
     "truncate_field",
     "keep_header",
-    "normalize_value",
     "fields_prefix",
     "first_field",
     "unquote",

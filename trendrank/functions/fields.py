@@ -136,8 +136,9 @@ def keep_header(line: Column | str, rewritten: Column, header_prefix: str = HEAD
 def normalize_line(line: Column | str, index: int = 5, width: int = 10, header_prefix: str = HEADER_PREFIX) -> Column:
     """Header lines pass through; any other line gets its publish time cut.
 
-    A single-expression form; ``normalize_value`` gives the same result on a
-    DataFrame while evaluating each regular expression once per line.
+    A single-expression form; ``operators.normalize.normalize_value`` gives the
+    same result on a DataFrame while evaluating each regular expression once
+    per line.
     """
     c = _col(line)
     return keep_header(c, truncate_field(c, index, width), header_prefix)
@@ -153,30 +154,6 @@ def first_field(text: Column | str) -> Column:
     return F.regexp_extract(_col(text), r"\A" + FIELD, 0)
 
 
-def normalize_value(df, column: str = "value", index: int = 5, width: int = 10, header_prefix: str = HEADER_PREFIX):
-    """Replace ``column`` of ``df`` by its normalized line (see ``normalize_line``).
-
-    Staged as three projections so that the prefix match and the field match
-    are each evaluated once per line and then reused; Spark keeps the stages
-    apart because it does not duplicate non-trivial expressions.
-    """
-    cols = df.columns
-    c = F.col(column)
-    staged = df.select(*cols, fields_prefix(c, index).alias("_head"))
-    after = F.substr(c, F.length("_head") + 1)
-    staged = staged.select(*cols, "_head", first_field(after).alias("_target"))
-    head, target = F.col("_head"), F.col("_target")
-    rest = F.substr(c, F.length(head) + F.length(target) + 1)
-    cut = F.concat(head, F.substr(target, F.lit(1), F.lit(width)), rest)
-    has_field = head != F.lit("") if index > 0 else F.lit(True)
-    value = (
-        F.when(c.startswith(header_prefix), c)
-        .when(has_field & (F.length(target) >= width), cut)
-        .otherwise(c)
-    )
-    return staged.select(*[value.alias(column) if x == column else F.col(x) for x in cols])
-
-
 def format_channel_report(channel: Column | str, total: Column | str) -> Column:
     """Render ``("<channel>",<total>)``: quoted key, no space, no escaping."""
     return F.concat(F.lit('("'), _col(channel), F.lit('",'), _col(total).cast("string"), F.lit(")"))

@@ -25,10 +25,10 @@ from trendrank.functions.fields import (
     format_date_report,
     is_date_shaped,
     leading_fields_raw,
-    normalize_value,
     parse_long,
 )
 from trendrank.operators.headers import first_line
+from trendrank.operators.normalize import normalize_value
 from trendrank.operators.ranking import top_k, top_k_per_group, top_k_with_ties
 
 # Positions (0-based) of the fields the rankings read, and their defaults.
