@@ -22,8 +22,9 @@ RULES = {
     "few_repeated_words": "CASE WHEN n_repeat_words * 10 <= n_words THEN 1 WHEN n_repeat_words * 10 >= n_words * 3 THEN 0 END",
     "few_repeated_lines": "CASE WHEN n_dup_lines = 0 THEN 1 WHEN n_dup_lines * 4 >= n_lines THEN 0 END",
     "usual_word_length": "CASE WHEN word_chars BETWEEN n_words * 3 AND n_words * 9 THEN 1 WHEN word_chars < n_words * 2 OR word_chars > n_words * 12 THEN 0 END",
-    "usual_length": "CASE WHEN n_words >= 80 THEN 1 WHEN n_words < 50 THEN 0 END",
 }
+#: ASCII white space, for a character class.
+SPACE = "\\x20\\x09-\\x0D"
 VOTES = [f"vote_{name}" for name in RULES]
 
 
@@ -40,11 +41,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     def with_columns(rows: DataFrame, drop: tuple[str, ...] = (), **columns: Column) -> DataFrame:
         return computed_once(rows.select(*[c for c in rows.columns if c not in drop], *[c.alias(n) for n, c in columns.items()]))
 
-    space = "[ \\t\\n\\x0B\\f\\r]+"
     rows = with_columns(
         docs.select(F.struct(*own).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text")),
-        _words=F.expr(f"filter(split(_text, '{space}'), w -> w != '')"),
-        _lines=F.expr(f"filter(split(_text, '\\n'), l -> l rlike '[^ \\t\\n\\x0B\\f\\r]')"),
+        _words=F.array_remove(F.split("_text", f"[{SPACE}]+"), ""),
+        _lines=F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
         n_symbols=F.length(F.regexp_replace("_text", "[^#*$%&|<>]+", "")).cast("bigint"),
         n_capitals=F.length(F.regexp_replace("_text", "[^\\p{Lu}]+", "")).cast("bigint"),
         n_marks=F.length(F.regexp_replace("_text", "[^!?]+", "")).cast("bigint"),
@@ -74,18 +74,22 @@ def with_votes(measured: DataFrame) -> DataFrame:
     return measured.select("*", *[F.expr(rule).cast("int").alias(vote) for vote, rule in zip(VOTES, RULES.values())])
 
 
+#: The largest share of good texts that a rule may be taken to vote bad on.
+MOST_FALSE_ALARMS = 0.05
+
+
 @dataclass
 class RuleAccuracies:
-    """The share of good texts, and each rule's chance of a right vote on good and on bad texts."""
+    """The share of good texts, and how often each rule votes bad, votes good and abstains, on good and on bad texts."""
 
     good: float
-    on_good: list[float]
-    on_bad: list[float]
+    on_good: list[tuple[float, float, float]]
+    on_bad: list[tuple[float, float, float]]
 
     def posterior(self) -> Column:
         """The probability that a text is good, given its votes."""
-        # Bad, good, abstained: the vote picks the weight, so the plan's code is the same for all rates.
-        weights = [x for g, b in zip(self.on_good, self.on_bad) for x in (math.log((1 - g) / b), math.log(g / (1 - b)), 0.0)]
+        # The vote picks the weight from a table, so the plan's code is the same for all rates.
+        weights = [math.log(g / b) for good, bad in zip(self.on_good, self.on_bad) for g, b in zip(good, bad)]
         prior = math.log(self.good / (1 - self.good))
         table = F.array(*[F.lit(w + prior * (i < 3)) for i, w in enumerate(weights)])
         odds = sum((F.get(table, F.coalesce(F.col(v), F.lit(2)) + 3 * i) for i, v in enumerate(VOTES)), F.lit(0.0))
@@ -95,29 +99,31 @@ class RuleAccuracies:
 def estimate_accuracies(voted: DataFrame, rounds: int = 20) -> RuleAccuracies:
     """Expectation-maximisation over all texts, which enter as counts of equal votes.
 
-    Rules are taken to be right more often than not; their accuracies stay
-    between 0.55 and 0.99.  An empty table leaves the first guess.
+    The first guess is that rules seldom vote bad on good texts, and the limit
+    on false alarms keeps it so.  An empty table leaves the first guess.
     """
-    rates = RuleAccuracies(0.8, [0.8] * len(VOTES), [0.8] * len(VOTES))
-    # At most three to the power of the number of rules rows, whatever the input.
+    rates = RuleAccuracies(0.8, [(0.02, 0.78, 0.2)] * len(VOTES), [(0.3, 0.5, 0.2)] * len(VOTES))
     checkpoint_root(voted.sparkSession)
+    # At most three to the power of the number of rules rows, whatever the input.
     patterns = voted.groupBy(*VOTES).agg(F.count("*").alias("n")).coalesce(1).checkpoint()
     for _ in range(rounds):
-        good, bad = F.col("n") * F.col("p"), F.col("n") * (1 - F.col("p"))
+        good = F.col("n") * F.col("p")
         sums = computed_once(patterns.withColumn("p", rates.posterior())).agg(
             F.sum("n"), F.sum(good),
-            *[F.sum(F.when(F.col(v) == 1, good)) for v in VOTES], *[F.sum(F.when(F.col(v).isNotNull(), good)) for v in VOTES],
-            *[F.sum(F.when(F.col(v) == 0, bad)) for v in VOTES], *[F.sum(F.when(F.col(v).isNotNull(), bad)) for v in VOTES],
+            *[F.sum(F.when(F.col(v) == vote, weight)) for v in VOTES for vote in (0, 1) for weight in (good, F.col("n"))],
         ).first()
         if not sums[0]:
             break
-        k = len(VOTES)
-        sides = [[x or 0.0 for x in sums[2 + i * k:2 + (i + 1) * k]] for i in range(4)]
-
-        def rate(right: float, all_votes: float) -> float:
-            return min(0.99, max(0.55, (right + 0.8) / (all_votes + 1)))
-
-        rates = RuleAccuracies(min(0.99, max(0.01, sums[1] / sums[0])), list(map(rate, sides[0], sides[1])), list(map(rate, sides[2], sides[3])))
+        total, total_good = float(sums[0]), sums[1]
+        on_good, on_bad = [], []
+        for i in range(2, len(sums), 4):
+            no_good, no, yes_good, yes = (x or 0.0 for x in sums[i:i + 4])
+            alarms = min(MOST_FALSE_ALARMS, (no_good + 0.1) / (total_good + 1))
+            yes_share = min(0.99 - alarms, (yes_good + 1) / (total_good + 3))
+            on_good.append((alarms, yes_share, 1 - alarms - yes_share))
+            bad = [x + 1 for x in (no - no_good, yes - yes_good, total - no - yes - (total_good - no_good - yes_good))]
+            on_bad.append(tuple(x / sum(bad) for x in bad))
+        rates = RuleAccuracies(min(0.99, max(0.5, total_good / total)), on_good, on_bad)
     return rates
 
 
