@@ -19,8 +19,8 @@ RULES = {
     "few_symbols": "CASE WHEN n_symbols * 50 <= n_words THEN 1 WHEN n_symbols * 5 >= n_words THEN 0 END",
     "few_capitals": "CASE WHEN n_capitals * 5 <= word_chars THEN 1 WHEN n_capitals * 2 >= word_chars THEN 0 END",
     "few_marks": "CASE WHEN n_marks * 50 <= n_words THEN 1 WHEN n_marks * 5 >= n_words THEN 0 END",
-    "few_repeated_words": "CASE WHEN n_repeat_words * 10 <= n_words THEN 1 WHEN n_repeat_words * 10 >= n_words * 3 THEN 0 END",
-    "few_repeated_lines": "CASE WHEN n_dup_lines = 0 THEN 1 WHEN n_dup_lines * 4 >= n_lines THEN 0 END",
+    "few_repeated_words": "CASE WHEN n_repeat_words * 10 <= n_words THEN 1 WHEN n_repeat_words * 10 >= n_words * 4 THEN 0 END",
+    "few_repeated_lines": "CASE WHEN n_dup_lines = 0 THEN 1 WHEN n_dup_lines * 2 >= n_lines THEN 0 END",
     "usual_word_length": "CASE WHEN word_chars BETWEEN n_words * 3 AND n_words * 9 THEN 1 WHEN word_chars < n_words * 2 OR word_chars > n_words * 12 THEN 0 END",
 }
 #: ASCII white space, for a character class.
@@ -75,7 +75,7 @@ def with_votes(measured: DataFrame) -> DataFrame:
 
 
 #: The largest share of good texts that a rule may be taken to vote bad on.
-MOST_FALSE_ALARMS = 0.05
+MOST_FALSE_ALARMS = 0.005
 
 
 @dataclass
@@ -102,7 +102,7 @@ def estimate_accuracies(voted: DataFrame, rounds: int = 20) -> RuleAccuracies:
     The first guess is that rules seldom vote bad on good texts, and the limit
     on false alarms keeps it so.  An empty table leaves the first guess.
     """
-    rates = RuleAccuracies(0.8, [(0.02, 0.78, 0.2)] * len(VOTES), [(0.3, 0.5, 0.2)] * len(VOTES))
+    rates = RuleAccuracies(0.8, [(0.005, 0.795, 0.2)] * len(VOTES), [(0.3, 0.5, 0.2)] * len(VOTES))
     checkpoint_root(voted.sparkSession)
     # At most three to the power of the number of rules rows, whatever the input.
     patterns = voted.groupBy(*VOTES).agg(F.count("*").alias("n")).coalesce(1).checkpoint()
