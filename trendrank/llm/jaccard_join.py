@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 from trendrank.llm.shingles import shingle_codes, spaced_words
 from trendrank.session import scratch_path
 
+#: Pivots that a region's documents are compared with in each round.
+PIVOTS = 8
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
-    return np.unique(shingle_codes(spaced_words((text or "").encode()), words))
+    codes = np.sort(shingle_codes(spaced_words((text or "").encode()), words))
+    return codes[np.concatenate(([True], codes[1:] != codes[:-1]))] if len(codes) else codes
 
 
 def set_node(codes: np.ndarray) -> int | None:
@@ -75,7 +79,7 @@ def set_parts(codes: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
         first = np.flatnonzero(np.diff(part[order], prepend=-1))
         sums = np.add.reduceat((mixed * mixed + codes)[order], first)
         short |= len(first) <= most
-        salt = np.uint64(number * 1_000_003 + 1) * _FACTOR + part[order][first].astype(np.uint64)
+        salt = np.uint64((number * 1_000_003 + 1) * int(_FACTOR) % 2**64) + part[order][first].astype(np.uint64)
         sums = (sums ^ salt) * _FACTOR
         found.append(sums ^ (sums >> _SHIFT))
     return (np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)), short
@@ -129,26 +133,26 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, short: boolean>")
-    def node_of(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(value.as_py(), words) for value in texts]
-        found = [(set_node(s), len(s), set_parts(s, percent)[1]) for s in sets]
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.bool_()))], ["node", "n_shingles", "short"])
-
-    @F.arrow_udf("struct<node: bigint, parts: array<bigint>>")
+    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, short: boolean, parts: array<bigint>>")
     def parts_of(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            codes = shingle_set(value.as_py(), words)
+            parts, short = set_parts(codes, percent)
+            found.append((set_node(codes), len(codes), short, parts))
+        kinds = {"node": pa.int64(), "n_shingles": pa.int64(), "short": pa.bool_(), "parts": pa.list_(pa.int64())}
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+    @F.arrow_udf("struct<node: bigint, codes: array<bigint>>")
+    def set_of(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(value.as_py(), words) for value in texts]
-        return pa.StructArray.from_arrays([pa.array([set_node(s) for s in sets], pa.int64()), pa.array([set_parts(s, percent)[0] for s in sets], pa.list_(pa.int64()))], ["node", "parts"])
-
-    @F.arrow_udf("array<bigint>")
-    def codes_of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(value.as_py(), words).view(np.int64) for value in texts], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array([set_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "codes"])
 
     key = F.xxhash64("text").alias("key")
-    nodes = stored(rows.select("doc_id", key, node_of("text").alias("s")).select("doc_id", "key", "s.*").where("node is not null"), "nodes")
+    nodes = stored(rows.select("doc_id", key, parts_of("text").alias("s")).select("doc_id", "key", "s.*").where("node is not null"), "nodes")
 
     # Regions around shared parts; the smallest node of each is its pivot.
-    filed = rows.select(parts_of("text").alias("s")).select("s.node", F.explode("s.parts").alias("part"))
+    filed = nodes.select("node", F.explode("parts").alias("part"))
     up_to_here = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     members = stored(filed.withColumn("pivot", F.first("node").over(up_to_here)).where("node != pivot").distinct(), "regions")
     asked = members.select("node", "pivot").distinct()
@@ -156,14 +160,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def codes(which: DataFrame) -> DataFrame:
         """The sets of some nodes, each from one text that has it."""
         example = nodes.join(which, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-        return rows.select(key, "text").join(example, "key").dropDuplicates(["node"]).select("node", codes_of("text").alias("codes"))
+        return rows.select(key, "text").join(example, "key").dropDuplicates(["node"]).select(set_of("text").alias("s")).select("s.*")
 
     short = nodes.where("short").select("node").distinct()
     few = short.count()
     if few:
         # These don't surely meet their links in a region, so they are asked about all sets with a common shingle.
         wanted = codes(short).select(F.col("node").alias("pivot"), F.explode("codes").alias("code"))
-        every = rows.select(node_of("text").alias("s"), codes_of("text").alias("codes")).select("s.node", F.explode("codes").alias("code"))
+        every = rows.select(set_of("text").alias("s")).select("s.node", F.explode("s.codes").alias("code"))
         asked = stored(asked.union(every.join(F.broadcast(wanted) if few <= 1000 else wanted, "code").where("node != pivot").select("node", "pivot")).distinct(), "asked")
 
     sets = stored(codes(asked.select("node").union(asked.select("pivot")).distinct()), "sets")
@@ -188,26 +192,27 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     regions = stored(_rare_regions(sets.join(undecided, "node"), percent), "regions")
     radius = 1 - percent / 100 + 1e-9
     while True:
-        # A region within one group is decided.  Elsewhere the next pivot comes from the group with the fewest members.
+        # A region within one group is decided.  Elsewhere the next pivots come from the groups with the fewest members.
         labelled = regions.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        by_root = labelled.groupBy("region", "root").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        mixed = by_root.groupBy("region").agg(F.count("*").alias("roots"), F.min(F.struct("n", "node", "root")).alias("p")).where("roots > 1")
-        mixed = mixed.select("region", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root"))
-        around = labelled.join(mixed, "region")
-        pivots = around.where("node = pivot").select("region", F.col("distance").alias("pivot_distance"))
-        around = stored(around.where("node != pivot").join(pivots, "region"), "around")
-        if around.isEmpty():
+        sizes = labelled.groupBy("region", "root").agg(F.count("*").alias("n"))
+        mixed = sizes.groupBy("region").agg(F.count("*").alias("roots")).where("roots > 1").select("region")
+        left = stored(labelled.join(mixed, "region").join(sizes, ["region", "root"]), "left")
+        if left.isEmpty():
             break
-        # By the triangle inequality, linked documents are about as far from the pivot before.
+        place = F.row_number().over(Window.partitionBy("region").orderBy("n", "node"))
+        pivots = left.withColumn("place", place).where(F.col("place") <= PIVOTS)
+        # By the triangle inequality, linked documents are about as far from the last first pivot.
+        around = left.join(pivots.select("region", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("distance").alias("pivot_distance")), "region")
         window = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius, F.lit(True))
-        asked = around.where(window & (F.col("root") != F.col("pivot_root"))).select("node", "pivot").distinct()
-        tested = stored(compared(asked), "tested")
+        tested = stored(compared(around.where(window & (F.col("root") != F.col("pivot_root"))).select("node", "pivot").distinct()), "tested")
         fresh = tested.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
         if not fresh.isEmpty():
             links = links.union(fresh)
             roots = groups(links)
-        # The pivot is done with; its distances serve the next round.
-        regions = around.drop("distance", "root").join(tested.select("node", "pivot", "distance"), ["node", "pivot"], "left").select("region", "node", "distance")
+        # The pivots are done with; the distances to the first one serve the next round.
+        rest = left.join(pivots.select("region", "node"), ["region", "node"], "left_anti")
+        first = pivots.where("place = 1").select("region", F.col("node").alias("pivot"))
+        regions = rest.select("region", "node").join(first, "region").join(tested.select("node", "pivot", "distance"), ["node", "pivot"], "left").select("region", "node", "distance")
 
     own = nodes.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     own = stored(own, "groups")

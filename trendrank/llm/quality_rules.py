@@ -127,7 +127,7 @@ def estimate_accuracies(voted: DataFrame, rounds: int = 20) -> RuleAccuracies:
     return rates
 
 
-def judge_quality(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", least: float = 0.25) -> DataFrame:
     """``docs`` with the measures, ``quality`` (the probability that a text is good) and ``kept`` (at least ``least``)."""
     voted = with_votes(measures(docs, text))
     rates = estimate_accuracies(voted)
