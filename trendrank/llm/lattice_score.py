@@ -44,6 +44,9 @@ class Lattice:
         self.codes, self.longest = codes[order], max(map(len, pieces))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.codes * _FACTOR) >> _TOP] = True
+        self.begins = np.zeros(1 << 20, bool)  # what some piece begins with
+        starts = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+        self.begins[(np.array([self._code(p) for p in starts], np.uint64) * _FACTOR) >> _TOP] = True
         scores = np.array([texts[pieces[i]] for i in order])
         # Scores of merge-based vocabularies are ranks; a rank's share falls as one over it.
         weights = 1 / (2 + np.argsort(np.argsort(-scores))) if scores.min() < -100 else np.exp(scores)
@@ -86,13 +89,16 @@ class Lattice:
         reach[0] = 0
         steps = []
         for start in range(size):
-            code = np.zeros(rows, np.uint64)
+            live, code = np.arange(rows), np.zeros(rows, np.uint64)
             for end in range(start + 1, min(size, start + self.longest) + 1):
-                code = code * _FACTOR + columns[end - 1]
-                maybe = np.flatnonzero(self.seen[(code * _FACTOR) >> _TOP])
+                code = code * _FACTOR + columns[end - 1][live]
+                slot = (code * _FACTOR) >> _TOP
+                going = self.begins[slot]
+                live, code, slot = live[going], code[going], slot[going]
+                maybe = np.flatnonzero(self.seen[slot])
                 piece = np.minimum(np.searchsorted(self.codes, code[maybe]), len(self.codes) - 1)
                 right = self.codes[piece] == code[maybe]
-                own, piece = maybe[right], piece[right]
+                own, piece = live[maybe[right]], piece[right]
                 if len(own):
                     reach[end, own] = np.logaddexp(reach[end, own], reach[start, own] + self.logs[piece])
                     if times is not None:
@@ -105,6 +111,8 @@ class Lattice:
                         reach[end, own] = np.logaddexp(reach[end, own], reach[start, own] + self.logs[spelled].sum())
                         if times is not None:
                             steps.append((start, end, own, spelled, self.logs[spelled].sum()))
+                if not len(live):
+                    break
         if times is not None:
             back = np.full((size + 1, rows), -np.inf)
             back[size] = 0
