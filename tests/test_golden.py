@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import line_table
+from line_helpers import line_table
 from trendrank.plans import lines as L
 from trendrank.plans import refresh as RF
 

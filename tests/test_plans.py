@@ -5,9 +5,11 @@ import io
 
 import pytest
 
-from conftest import line_table
+from line_helpers import line_table
+from trendrank import jobs
 from trendrank.plans import lines as L
 from trendrank.plans import records as R
+from trendrank.plans import refresh
 from trendrank.plans import videos as V
 
 
@@ -52,3 +54,12 @@ def test_totals_aggregate_partially_before_the_exchange(lines):
 def test_daily_winners_use_one_exchange_per_key_level(lines):
     plan = _plan(V.latest_video_stats(R.parse_trending_export(lines)))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_registered_normalization_has_no_exchange(spark, data_dir):
+    assert "Exchange" not in _plan(jobs.normalize_publish_time(spark, f"{data_dir}/sf0.001"))
+
+
+def test_both_reports_share_one_aggregate(lines):
+    plan = _plan(refresh.report_lines(lines))
+    assert plan.count("partial_sum") == 1 and plan.count("Expand") == 1

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from line_helpers import as_bag
 from trendrank.plans import lines as L
 from trendrank.plans import records as R
 from trendrank.session import scale_settings

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import line_table
+from line_helpers import line_table
 from trendrank.functions.records import EXPORT_HEADER
 from trendrank.plans import records as R
 from trendrank.plans import videos as V
@@ -154,7 +154,7 @@ def test_late_export_files(spark):
 
 
 def test_written_records_feed_the_statistics(spark, tmp_path, data_dir):
-    from conftest import as_bag
+    from line_helpers import as_bag
     from trendrank.functions.records import RECORD_SCHEMA
 
     source = f"{data_dir}/odd/export_lines.parquet"

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import as_bag
+from line_helpers import as_bag
 from trendrank.plans import snapshots as S
 
 SNAP = "video_id string, trending_day date, channel_title string, views bigint, likes bigint, dislikes bigint, comment_count bigint, loaded_at timestamp"

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from line_helpers import as_bag
 from trendrank.functions.records import EXPORT_HEADER, RECORD_COLUMNS
 from trendrank.plans import lines as L
 from trendrank.plans import records as R

@@ -36,27 +36,29 @@ def _records(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) ->
 
 def normalize_publish_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every export line with its publish-time field cut to ten characters."""
-    return line_plans.normalize_publish_time(export_lines(spark, base_dir))
+    return refresh_plans.run_normalize_publish_time(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "normalize-publish-time"))
 
 
 def merged_normalized_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """The normalized lines numbered from 1 in file and line order."""
-    return refresh_plans.merged_normalized_file(export_lines(spark, base_dir))
+    lines = export_lines(spark, base_dir)
+    refresh_plans.write_merged_normalized_file(lines, scratch_path(spark, "merged-normalized-file"))
+    return refresh_plans.merged_normalized_file(lines)
 
 
 def top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten channels with the most summed views over the normalized lines."""
-    return line_plans.top_channels(export_lines(spark, base_dir))
+    return refresh_plans.run_top_channels(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "top-channels"))
 
 
 def top_publish_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten date-shaped publish dates with the most normalized lines."""
-    return line_plans.top_publish_dates(export_lines(spark, base_dir))
+    return refresh_plans.run_top_publish_dates(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "top-publish-dates"))
 
 
 def top_channels_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The channel report over the lines as stored, without normalization."""
-    return line_plans.top_channels_raw_export(export_lines(spark, base_dir))
+    return refresh_plans.run_top_channels_raw_export(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "top-channels-raw-export"))
 
 
 def channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +128,9 @@ def filter_date_shape(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed trending records."""
-    return record_plans.parse_trending_export(export_lines(spark, base_dir))
+    records, quarantine = scratch_path(spark, "records"), scratch_path(spark, "quarantine")
+    record_plans.run_parse_trending_export(spark, table_path(base_dir, "export_lines"), records, quarantine)
+    return spark.read.parquet(records)
 
 
 def export_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:

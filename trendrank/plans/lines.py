@@ -133,7 +133,7 @@ def top_channels_per_publish_date(lines: DataFrame, header: str | None = None, k
     """Per date-shaped publish date, the ``k`` channels with the most summed views."""
     facts = line_facts(lines, header)
     totals = facts.groupBy("publish_date", "channel_title").agg(
-        F.sum("views").alias("total_views"), F.count("publish_date").alias("_lines")
+        F.sum(F.when(F.col("publish_date").isNotNull(), F.col("views"))).alias("total_views"), F.count("publish_date").alias("_lines")
     )
     dated = totals.where(F.col("_lines") > 0).select("publish_date", "channel_title", "total_views")
     return top_k_per_group(dated, "publish_date", "total_views", "channel_title", k)
@@ -141,7 +141,7 @@ def top_channels_per_publish_date(lines: DataFrame, header: str | None = None, k
 
 def distinct_videos_per_publish_date(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Per publish date: counting lines, and distinct video ids (field 1) among them."""
-    facts = line_facts(lines, header)
+    facts = line_facts(lines, header).withColumn("video_id", F.when(F.col("publish_date").isNotNull(), F.col("video_id")))
     per_video = facts.groupBy("publish_date", "video_id").agg(F.count("publish_date").alias("_rows"))
     per_date = per_video.groupBy("publish_date").agg(
         F.sum("_rows").alias("video_count"), F.count_if(F.col("_rows") > 0).alias("distinct_videos")

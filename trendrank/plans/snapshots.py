@@ -125,23 +125,14 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("trending_day", "video_id")
 
 
-# Most touched days that are listed as a partition filter; beyond it the
-# table is semi-joined with the touched days instead.
-MAX_LISTED_DAYS = 10000
-
-
 def _touched_partitions(table: DataFrame, days: DataFrame) -> DataFrame:
     """The rows of ``table`` in the day partitions listed in ``days``.
 
-    The distinct days of a load are few (one per calendar day it covers), so
-    they are brought to the driver, checked against ``MAX_LISTED_DAYS``, and
-    used as a partition filter: Spark then lists and reads only those
-    partition folders.  A larger set falls back to a semi join.
+    A two-digit year leaves fewer than 36,600 days, so they are brought to the
+    driver and used as a partition filter: Spark then lists and reads only
+    those partition folders.
     """
-    listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
-    if len(listed) > MAX_LISTED_DAYS:
-        return table.join(days, "trending_day", "left_semi")
-    return table.where(F.col("trending_day").isin(listed))
+    return table.where(F.col("trending_day").isin([r[0] for r in days.collect()]))
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:

@@ -27,8 +27,6 @@ DAILY_FIELDS = ("export_file", "line_no", "channel_title", "title", "category_id
 
 COUNT_FIELDS = ("views", "likes", "dislikes", "comment_count")
 
-# Largest category map that is broadcast to every task.
-MAX_BROADCAST_CATEGORIES = 100_000
 
 
 def daily_records(records: DataFrame) -> DataFrame:
@@ -75,16 +73,13 @@ def longest_trending_videos(records: DataFrame, k: int = REPORT_SIZE) -> DataFra
 def category_view_totals(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Videos and latest views per category id (null is a group), with the category title.
 
-    The category map is a small fixed-size dimension (one row per category
-    id); it is broadcast after checking it holds at most
-    ``MAX_BROADCAST_CATEGORIES`` rows, and joined by shuffle otherwise.
+    Both sides have one row per category id, so Spark picks the join.
     """
     totals = latest_video_state(records).groupBy("category_id").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("views").alias("total_views")
     )
     names = categories.select("category_id", "title")
-    small = names.limit(MAX_BROADCAST_CATEGORIES + 1).count() <= MAX_BROADCAST_CATEGORIES
-    joined = totals.join(F.broadcast(names) if small else names, "category_id", "left")
+    joined = totals.join(names, "category_id", "left")
     return joined.select("category_id", "title", "videos", "total_views")
 
 
