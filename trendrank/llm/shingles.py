@@ -26,7 +26,7 @@ class _WordCodes(dict):
     """Codes by word; starts afresh when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         code = xxhash.xxh3_64_intdigest(word)
         if len(word) <= 64:
