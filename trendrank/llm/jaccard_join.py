@@ -64,7 +64,11 @@ def set_parts(codes: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
 
     Elements are dealt to parts by their hash.  Each element in which two sets
     differ changes one part, so with more filled parts than allowed
-    differences, linked sets have a filled part in common.
+    differences, linked sets have a filled part in common.  A set keeps its
+    largest parts, one more than those differences, with all of equal size: of
+    two linked sets, the one that keeps fewer has an unchanged part among them,
+    which the other keeps as well.  Small parts, which a common passage makes
+    alike in many documents, so seldom count.
     """
     found, short = [], False
     for number, largest in size_classes(len(codes), percent):
@@ -79,12 +83,25 @@ def set_parts(codes: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
         first = np.flatnonzero(np.diff(part[order], prepend=-1))
         sums = np.add.reduceat((mixed * mixed + codes)[order], first)
         short |= len(first) <= most
+        size = np.diff(first, append=len(codes))
+        if len(first) > most:
+            large = size >= np.partition(size, len(size) - most - 1)[len(size) - most - 1]
+            sums, first = sums[large], first[large]
         salt = np.uint64((number * 1_000_003 + 1) * int(_FACTOR) % 2**64) + part[order][first].astype(np.uint64)
         sums = (sums ^ salt) * _FACTOR
         found.append(sums ^ (sums >> _SHIFT))
     return (np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)), short
 
 
+def set_marks(codes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls in each of 512 bins, as eight integers.
+
+    Two sets differ in at least as many elements as their marks do in bits.
+    """
+    bins = ((codes * _FACTOR) >> np.uint64(55)).astype(np.int64)
+    return np.packbits((np.bincount(bins, minlength=512) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _linked(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
     return shared * 100 >= (size + other_size - shared) * percent
 
@@ -133,14 +150,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, short: boolean, parts: array<bigint>>")
+    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, short: boolean, parts: array<bigint>, marks: array<bigint>>")
     def parts_of(texts: pa.Array) -> pa.Array:
         found = []
         for value in texts:
             codes = shingle_set(value.as_py(), words)
             parts, short = set_parts(codes, percent)
-            found.append((set_node(codes), len(codes), short, parts))
-        kinds = {"node": pa.int64(), "n_shingles": pa.int64(), "short": pa.bool_(), "parts": pa.list_(pa.int64())}
+            found.append((set_node(codes), len(codes), short, parts, set_marks(codes)))
+        kinds = {"node": pa.int64(), "n_shingles": pa.int64(), "short": pa.bool_(), "parts": pa.list_(pa.int64()), "marks": pa.list_(pa.int64())}
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     @F.arrow_udf("struct<node: bigint, codes: array<bigint>>")
@@ -172,12 +189,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     sets = stored(codes(asked.select("node").union(asked.select("pivot")).distinct()), "sets")
 
+    marks = nodes.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("marks").alias("marks"))
+
     def compared(pairs: DataFrame) -> DataFrame:
-        """node, pivot, distance and linked for distinct pairs."""
-        one = sets.select(F.col("node"), F.col("codes").alias("x"))
-        other = sets.select(F.col("node").alias("pivot"), F.col("codes").alias("y"))
+        """node, pivot, distance and linked for those distinct pairs whose marks don't rule out a link."""
+        one = marks.toDF("node", "n", "x").join(pairs, "node")
+        rough = one.join(marks.toDF("pivot", "m", "y"), "pivot")
+        differ = F.expr("aggregate(zip_with(x, y, (a, b) -> bit_count(a ^ b)), 0, (total, bits) -> total + bits)")
+        near = rough.where(differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("node", "pivot", "n", "m")
         shared = F.size(F.array_intersect("x", "y"))
-        return pairs.join(other, "pivot").join(one, "node").select("node", "pivot", shared.alias("shared"), F.size("x").alias("n"), F.size("y").alias("m")).select(
+        exact = near.join(sets.toDF("pivot", "y"), "pivot").join(sets.toDF("node", "x"), "node").select("node", "pivot", shared.alias("shared"), "n", "m")
+        return exact.select(
             "node", "pivot", (1 - F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("distance"),
             _linked(F.col("shared"), F.col("n"), F.col("m"), percent).alias("linked"))
 
@@ -186,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     roots = groups(links)
 
     # Whoever shares a region with a document outside its pivot's radius may still link to it.
-    far = members.join(tested.where("not linked"), ["node", "pivot"]).select("part").distinct()
+    far = members.join(tested.where("linked"), ["node", "pivot"], "left_anti").select("part").distinct()
     open_members = members.join(far, "part")
     undecided = stored(open_members.select("node").union(open_members.select("pivot")).distinct(), "undecided")
     regions = stored(_rare_regions(sets.join(undecided, "node"), percent), "regions")
@@ -231,8 +253,10 @@ def _rare_regions(sets: DataFrame, percent: int) -> DataFrame:
     many documents have brings together only those that consist of it.
     """
     spread = sets.select("node", F.size("codes").alias("n"), F.explode("codes").alias("region"))
-    often = spread.groupBy("region").agg(F.count("*").alias("often")).where("often > 1")
-    ranked = spread.join(often, "region", "left").withColumn("often", F.coalesce("often", F.lit(1)))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "region"))
+    often = F.count("*").over(Window.partitionBy("region"))
+    common = spread.withColumn("often", often).where("often > 1")
+    # A set's own elements come first; they make no region.
+    own = F.col("n") - F.count("*").over(Window.partitionBy("node"))
+    place = own + F.row_number().over(Window.partitionBy("node").orderBy("often", "region"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return ranked.withColumn("place", place).where((F.col("place") <= first) & (F.col("often") > 1)).select("region", "node", F.lit(None).cast("double").alias("distance"))
+    return common.withColumn("place", place).where(F.col("place") <= first).select("region", "node", F.lit(None).cast("double").alias("distance"))
