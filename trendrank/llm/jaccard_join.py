@@ -196,9 +196,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         one = marks.toDF("node", "n", "x").join(pairs, "node")
         rough = one.join(marks.toDF("pivot", "m", "y"), "pivot")
         differ = F.expr("aggregate(zip_with(x, y, (a, b) -> bit_count(a ^ b)), 0, (total, bits) -> total + bits)")
-        near = rough.where(differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("node", "pivot", "n", "m")
+        near = stored(rough.where(differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("node", "pivot", "n", "m"), "near")
+        # The few pairs left are known by size now, so the table of sets isn't shuffled for them.
+        few = stored(sets.join(near.select("node").union(near.select("pivot")), "node", "left_semi"), "few")
         shared = F.size(F.array_intersect("x", "y"))
-        exact = near.join(sets.toDF("pivot", "y"), "pivot").join(sets.toDF("node", "x"), "node").select("node", "pivot", shared.alias("shared"), "n", "m")
+        exact = near.join(few.toDF("pivot", "y"), "pivot").join(few.toDF("node", "x"), "node").select("node", "pivot", shared.alias("shared"), "n", "m")
         return exact.select(
             "node", "pivot", (1 - F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("distance"),
             _linked(F.col("shared"), F.col("n"), F.col("m"), percent).alias("linked"))
