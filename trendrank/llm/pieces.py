@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 
 #: Segments and token pairs remembered by a Python worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 #: Two ids make one key: first * PAIR + second.
 PAIR = 1 << 32
