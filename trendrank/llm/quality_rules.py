@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.operators.staging import computed_once
-from trendrank.session import checkpoint_root
+from trendrank.session import checkpoint_root, scratch_path
 
 #: Each rule votes good (1), bad (0) or abstains (null) on the measures of a text.
 RULES = {
@@ -129,6 +129,9 @@ def estimate_accuracies(voted: DataFrame, rounds: int = 20) -> RuleAccuracies:
 
 def judge_quality(docs: DataFrame, text: str = "text", least: float = 0.25) -> DataFrame:
     """``docs`` with the measures, ``quality`` (the probability that a text is good) and ``kept`` (at least ``least``)."""
-    voted = with_votes(measures(docs, text))
+    # Stored, since the estimate and the verdict both read it; texts are measured once.
+    path = scratch_path(docs.sparkSession, "measures")
+    measures(docs, text).write.parquet(path)
+    voted = with_votes(docs.sparkSession.read.parquet(path))
     rates = estimate_accuracies(voted)
     return voted.withColumn("quality", rates.posterior()).withColumn("kept", F.col("quality") >= least).drop(*VOTES)
