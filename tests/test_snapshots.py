@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from line_helpers import as_bag
 from trendrank.plans import snapshots as S
 
@@ -51,20 +52,49 @@ def test_regressions(spark):
     assert got == [("v1", D1, 11, 5, 6)]
 
 
-def test_merge_in_place_leaves_other_partitions_alone(spark, tmp_path):
+def _files(table):
+    found = [os.path.join(folder, f) for folder, _, files in os.walk(table) for f in files if f.endswith(".parquet")]
+    return {f: os.stat(f).st_mtime_ns for f in found}
+
+
+def test_merge_leaves_other_days_alone(spark, tmp_path):
     table = str(tmp_path / "snapshots")
     S.create_snapshot_table(_snapshots(spark), table)
-    untouched = os.path.join(table, f"trending_day={D3.isoformat()}")
-    before = {f: os.stat(os.path.join(untouched, f)).st_mtime_ns for f in os.listdir(untouched)}
+    before = _files(table)
     S.merge_into_snapshot_table(spark, _records(spark), table)
     read = S.read_snapshot_table(spark, table).select(*S.RESULT_COLUMNS)
     assert as_bag(read.collect()) == as_bag(EXPECTED)
-    after = {f: os.stat(os.path.join(untouched, f)).st_mtime_ns for f in os.listdir(untouched)}
-    assert before == after
+    after = _files(table)
+    assert before.items() <= after.items()
+    assert not [f for f in after.keys() - before.keys() if f"trending_day={D3.isoformat()}" in f]
+    S.merge_into_snapshot_table(spark, _records(spark), table)
+    assert as_bag(S.read_snapshot_table(spark, table).select(*S.RESULT_COLUMNS).collect()) == as_bag(EXPECTED)
+
+
+def test_merge_that_stops_early_loses_nothing(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "snapshots")
+    S.create_snapshot_table(_snapshots(spark), table)
+    before = as_bag(S.read_snapshot_table(spark, table).collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "_list_days", stop)
+        with pytest.raises(InterruptedError):
+            S.merge_into_snapshot_table(spark, _records(spark), table)
+    assert as_bag(S.read_snapshot_table(spark, table).collect()) == before
     S.merge_into_snapshot_table(spark, _records(spark), table)
     assert as_bag(S.read_snapshot_table(spark, table).select(*S.RESULT_COLUMNS).collect()) == as_bag(EXPECTED)
 
 
+def test_table_is_created_once(spark, tmp_path):
+    table = str(tmp_path / "snapshots")
+    S.create_snapshot_table(_snapshots(spark), table)
+    with pytest.raises(FileExistsError):
+        S.create_snapshot_table(_snapshots(spark), table)
+
+
 def test_merge_order_does_not_matter(spark, tmp_path):
     table = str(tmp_path / "snapshots")
     S.create_snapshot_table(_snapshots(spark), table)

@@ -11,16 +11,19 @@ The merge is a union plus one keyed ``max_by`` reduction (see
 ``operators.merge``), which is idempotent: merging the same records again
 selects the same rows.
 
-On disk the table is Parquet partitioned by ``trending_day``.  A merge reads
-only the partitions that the incoming records touch (their days, a short
-list, become a partition filter), writes the
-merged rows to the checkpoint folder to cut the read-then-overwrite cycle,
-and replaces just those partitions with dynamic partition overwrite.  Other
-partitions are not rewritten.
+On disk each merge adds a load: a folder of Parquet files by ``trending_day``
+with the whole rows of the days that it touches.  A small list names the load
+that holds each day; it gets its new entries as one file once the load is
+complete, so readers see all of a merge or nothing, and a merge that stops
+earlier can simply run again.  Days that no record touches are neither read nor
+written.  Loads that the list no longer names stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +53,6 @@ TABLE_SCHEMA = T.StructType(
 TABLE_COLUMNS = tuple(f.name for f in TABLE_SCHEMA.fields)
 
 
-
 def priority() -> tuple:
     """Export rows beat snapshot rows; then the greatest export position; then the latest load."""
     return (
@@ -115,60 +117,74 @@ def snapshot_count_regressions(records: DataFrame, snapshots: DataFrame) -> Data
 # ---------------------------------------------------------------------------
 # The table on disk.
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Range-partition rows on (trending_day, video_id) before a partitioned write.
+def _days_path(path: str) -> str:
+    return f"{path}/days"
 
-    Each task then holds a contiguous key range and writes files for one or
-    two days, instead of every task writing a file into every day; a large
-    day is still split over several tasks.
-    """
-    return rows.repartitionByRange("trending_day", "video_id")
+
+def _rows_path(path: str) -> str:
+    return f"{path}/rows"
+
+
+def _loads_by_day(spark: SparkSession, path: str) -> dict[dt.date | None, str]:
+    """The load that holds each day.  A two-digit year leaves fewer than 36,600 days."""
+    if not path_exists(spark, _days_path(path)):
+        return {}
+    listed = spark.read.schema("trending_day date, load string").parquet(_days_path(path))
+    return {r[0]: r[1] for r in listed.groupBy("trending_day").agg(F.max("load")).collect()}
 
 
-def _touched_partitions(table: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of ``table`` in the day partitions listed in ``days``.
+def _read_days(spark: SparkSession, path: str, loads: dict[dt.date | None, str]) -> DataFrame:
+    """The rows of the given days, read from their folders only."""
+    if not loads:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    folders = [f"{_rows_path(path)}/load={load}/trending_day={day or '__HIVE_DEFAULT_PARTITION__'}" for day, load in loads.items()]
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", _rows_path(path)).parquet(*folders).select(*TABLE_COLUMNS)
 
-    A two-digit year leaves fewer than 36,600 days, so they are brought to the
-    driver and used as a partition filter: Spark then lists and reads only
-    those partition folders.
+
+def _add_load(rows: DataFrame, path: str, loads: dict[dt.date | None, str]) -> None:
+    """Write rows as a new load, then list its days.
+
+    Rows are range-partitioned by (trending_day, video_id), so each task writes
+    files for one or two days, and a large day is still split over several tasks.
     """
-    return table.where(F.col("trending_day").isin([r[0] for r in days.collect()]))
+    number = max((int(load.split("-")[0]) for load in loads.values()), default=0) + 1
+    load = f"{number:010d}-{uuid.uuid4().hex}"
+    folder = f"{_rows_path(path)}/load={load}"
+    rows.repartitionByRange("trending_day", "video_id").write.partitionBy("trending_day").parquet(folder)
+    _list_days(rows.sparkSession.read.schema(TABLE_SCHEMA).parquet(folder), load, path)
+
+
+def _list_days(rows: DataFrame, load: str, path: str) -> None:
+    """Name ``load`` as the holder of its days: one new file, which appears whole or not at all."""
+    days = rows.select("trending_day").distinct().withColumn("load", F.lit(load))
+    days.coalesce(1).write.mode("append").parquet(_days_path(path))
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
+    return _read_days(spark, path, _loads_by_day(spark, path))
 
 
-def create_snapshot_table(snapshots: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a snapshot load as a new table (one row per key, latest load kept)."""
-    rows = newest_per_key(snapshot_rows(snapshots), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS)
-    _clustered(rows).write.mode(mode).partitionBy("trending_day").parquet(path)
+def create_snapshot_table(snapshots: DataFrame, path: str) -> None:
+    """Write a snapshot load as a new table (one row per key, latest load kept); fails if the table exists."""
+    if path_exists(snapshots.sparkSession, _days_path(path)):
+        raise FileExistsError(path)
+    _add_load(newest_per_key(snapshot_rows(snapshots), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS), path, {})
 
 
 def merge_into_snapshot_table(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Update and insert ``records`` into the table at ``path`` in place (creating it if absent).
+    """Update and insert ``records`` into the table at ``path`` (creating it if absent).
 
-    Only partitions holding an incoming trending day are read and rewritten;
-    all other partitions stay untouched.  Running it again with the same
-    records rewrites the same rows.
+    Only days with an incoming record are read and written.  Running it again
+    with the same records gives the same rows.
     """
     checkpoint_root(spark)
-    if not path_exists(spark, path):
-        # First load: the records alone make the table.
-        rows = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS)
-        _clustered(rows).write.partitionBy("trending_day").parquet(path)
-        return
     # One winner per key, written once: both the list of touched days and the
     # merge read it, so the records are parsed a single time.
     incoming = newest_per_key(export_rows(records), SNAPSHOT_KEY, priority()).select(*TABLE_COLUMNS).checkpoint()
-    current = _touched_partitions(read_snapshot_table(spark, path), incoming.select("trending_day").distinct())
-    merged = _clustered(merge_snapshot_rows(current, incoming)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trending_day")
-        .parquet(path)
-    )
+    touched = {r[0] for r in incoming.select("trending_day").distinct().collect()}
+    loads = _loads_by_day(spark, path)
+    current = _read_days(spark, path, {day: load for day, load in loads.items() if day in touched})
+    _add_load(merge_snapshot_rows(current, incoming), path, loads)
 
 
 # ---------------------------------------------------------------------------
