@@ -12,7 +12,7 @@ from trendrank.plans import records as R
 from trendrank.plans import snapshots as S
 from trendrank.sources.tables import as_line_table, read_table
 from trendrank.streaming import streams
-from trendrank.streaming.windowed import start_windowed_trending_views, windowed_output
+from trendrank.streaming.windowed import start_windowed_trending_views, windowed_output, windowed_views_stream
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +129,17 @@ def test_windowed_stream_finalizes_and_drops_late_rows(spark, tmp_path):
         query.awaitTermination()
     got = sorted((r.window_start.date().isoformat(), r.total_views) for r in windowed_output(spark, out).collect())
     assert got == [("2024-01-01", 10), ("2024-01-02", 5), ("2024-01-10", 7)]
+
+
+def test_windows_are_the_same_in_every_time_zone(spark):
+    # A made-up trending record.
+    line = "AAAAAAAAAAA,24.05.01,t,Ch,1,2024-01-01T00:00:00.000Z,[none],10,1,1,1,u,False,False,False,d"
+    lines = spark.createDataFrame([("m/trending.csv", 1, line)], "export_file string, line_no bigint, value string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            start = windowed_views_stream(lines).select(F.unix_seconds("window_start")).first()[0]
+            assert start == 1704412800  # 2024-01-05 00:00 UTC
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

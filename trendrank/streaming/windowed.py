@@ -27,9 +27,9 @@ WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, channel_title st
 def windowed_views_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Finalized daily windows: ``window_start, window_end, channel_title, total_views, record_count``."""
     records = classify_lines(lines.select("export_file", "line_no", "value")).where(F.col("reason").isNull())
-    events = records.select(
-        F.col("trending_day").cast("timestamp").alias("event_time"), "channel_title", "views"
-    ).withWatermark("event_time", delay)
+    # Windows start at midnight UTC, so the days must too, whatever the session's time zone.
+    midnight = F.timestamp_seconds(F.unix_date("trending_day").cast("bigint") * 86_400)
+    events = records.select(midnight.alias("event_time"), "channel_title", "views").withWatermark("event_time", delay)
     windows = events.groupBy(F.window("event_time", WINDOW), "channel_title").agg(
         F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("record_count")
     )
