@@ -75,6 +75,13 @@ def test_changed_passage_is_found(spark):
     assert all(r["end"] - r["start"] >= 65 for r in found)
 
 
+def test_passages_with_unlike_text_between_are_two(spark):
+    one, other = words(60, 100), words(61, 100)
+    rows = [(i, " ".join(words(62 + i, 20) + one + words(70 + i, 150) + other + words(80 + i, 20))) for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["start"], r["end"], r["equal_words"]) for r in found) == [(20, 120, 100), (270, 370, 100)]
+
+
 def test_chains_rise_in_both_texts_and_beat_every_other_order():
     make = random.Random(4)
     for _ in range(50):
