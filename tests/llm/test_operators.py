@@ -82,6 +82,18 @@ def test_passages_with_unlike_text_between_are_two(spark):
     assert sorted((r["start"], r["end"], r["equal_words"]) for r in found) == [(20, 120, 100), (270, 370, 100)]
 
 
+def test_passages_with_evenly_changed_words_are_all_found(spark):
+    """Made-up texts with every 5th to 12th word of a passage replaced."""
+    rows, expected = [], set()
+    for i in range(160):
+        every, passage = 5 + i % 8, words(1000 + i, 60)
+        changed = [f"new{i}x{k}" if k % every == every - 1 else w for k, w in enumerate(passage)]
+        rows += [(2 * i, " ".join(words(2000 + i, 40) + passage + words(3000 + i, 30))), (2 * i + 1, " ".join(words(4000 + i, 25) + changed + words(5000 + i, 50)))]
+        expected.add((2 * i, 2 * i + 1))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(sorted((r["doc_id"], r["other_id"]))) for r in found} == expected
+
+
 def test_chains_rise_in_both_texts_and_beat_every_other_order():
     make = random.Random(4)
     for _ in range(50):
