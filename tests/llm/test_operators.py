@@ -94,6 +94,20 @@ def test_passages_with_evenly_changed_words_are_all_found(spark):
     assert {tuple(sorted((r["doc_id"], r["other_id"]))) for r in found} == expected
 
 
+def test_passages_of_frequent_lines_are_all_found(spark):
+    """As many documents as by comparing all pairs, though each seed is in many that lack the passage."""
+    lines, rows = [words(90 + i, 14) for i in range(8)], []
+    for i in range(400):
+        first = i % 7
+        rows.append((i, " ".join(words(6000 + i, 30) + lines[first] + lines[first + 1] + words(7000 + i, 30))))
+    rows += [(1000 + i, " ".join(words(8000 + i, 30) + sum(lines[4 * (i % 2):4 * (i % 2) + 4], []) + words(9000 + i, 30))) for i in range(8)]
+    texts = {i: text.split() for i, text in rows}
+    runs = {i: {tuple(w[k:k + 50]) for k in range(len(w) - 49)} for i, w in texts.items()}
+    expected = {i for i in runs for j in runs if i != j and runs[i] & runs[j]}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {i for r in found for i in (r["doc_id"], r["other_id"])} == expected == set(range(1000, 1008))
+
+
 def test_chains_rise_in_both_texts_and_beat_every_other_order():
     make = random.Random(4)
     for _ in range(50):
