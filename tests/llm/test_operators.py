@@ -134,3 +134,11 @@ def test_blocks_without_an_article_are_judged_by_repeats(spark):
     rows += [(9, "http://a.example/9", "<nav>x</nav><article><h1>T &amp; U</h1><p>a<b>b</b>\n c<br>d<aside>no</aside></article><footer>f</footer>"), (10, None, None)]
     got = {r["page_id"]: r["text"] for r in page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert got == {**{i: " ".join(words(30 + i, 15)) for i in range(3)}, 9: "T & U ab c d", 10: ""}
+
+
+def test_copies_of_a_page_without_an_article_keep_their_text(spark):
+    menu, text = " ".join(words(20, 12)), " ".join(words(40, 30))
+    rows = [(i, f"http://a.example/{i}", f"<body><div>{menu}</div><div>{text}</div></body>") for i in range(2)]
+    rows += [(2, "http://a.example/2", f"<body><div>{menu}</div><div>{' '.join(words(41, 30))}</div></body>")]
+    got = {r["page_id"]: r["text"] for r in page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {0: text, 1: text, 2: " ".join(words(41, 30))}
