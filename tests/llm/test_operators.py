@@ -142,3 +142,9 @@ def test_copies_of_a_page_without_an_article_keep_their_text(spark):
     rows += [(2, "http://a.example/2", f"<body><div>{menu}</div><div>{' '.join(words(41, 30))}</div></body>")]
     got = {r["page_id"]: r["text"] for r in page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert got == {0: text, 1: text, 2: " ".join(words(41, 30))}
+
+
+def test_article_text_stays_whatever_its_parts_are_called():
+    html = """<article><header class="entry-header"><h1>Title</h1></header><h2 id="related-work">Work</h2><p>one</p>
+    <section id="social-history"><p>two</p></section><div class="notice-text">three</div><div class="box share-buttons">no</div><div id="comments">no</div><div class="ad">no</div></article>"""
+    assert [text for _, text in page_text.page_blocks(html)] == ["Title", "Work", "one", "two", "three"]
