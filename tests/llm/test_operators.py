@@ -128,6 +128,15 @@ def test_formats_find_credentials_without_a_keyword():
     assert not secret_scan.scan("ſecret: abcdefg, token: abc", formats)
 
 
+def test_formats_find_short_credentials():
+    """The credentials are made up for the test."""
+    make = random.Random(8)
+    known = ["k" + "".join(make.choice("0123456789") for _ in range(8)) for _ in range(300)]
+    formats = {"assign": secret_scan.Format(known)}
+    assert secret_scan.scan("see k20417733 here", formats) == [(4, 13, "format")]
+    assert not secret_scan.scan("see covid19, windows10 and k2 here", formats)
+
+
 def test_blocks_without_an_article_are_judged_by_repeats(spark):
     menu = " ".join(words(20, 12))
     rows = [(i, f"http://a.example/{i}", f"<body><div>{menu}</div><div>{' '.join(words(30 + i, 15))}</div></body>") for i in range(3)]

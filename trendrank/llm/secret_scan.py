@@ -3,12 +3,13 @@
 A format is a probabilistic automaton over classes of characters.  It starts
 as the prefix tree of a kind's credentials; states whose ways on are
 statistically alike are merged, so random parts become loops and fixed
-prefixes and lengths stay.  Each long token of a text is then scored by its
-likelihood under every format.
+prefixes and lengths stay.  Each token of a text that is as long as a
+credential is then scored by its likelihood under every format.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 
@@ -24,10 +25,17 @@ WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Kinds in the order in which spans with the same start are listed; the last are those found by format.
 KINDS = ("assign", "access", "hex", "format")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Tokens with a letter and a digit from this length on are always scored, shorter ones if credentials are as short.
+LONG = 16
 _CLASSES = str.maketrans({**{c: "0" for c in "0123456789"}, **{c: "a" for c in "abcdef"}, **{c: "z" for c in "ghijklmnopqrstuvwxyz"}, **{c: "A" for c in "ABCDEF"}, **{c: "Z" for c in "GHIJKLMNOPQRSTUVWXYZ"}})
 
 
+@functools.cache
+def candidate(least: int) -> re.Pattern:
+    """Tokens of at least so many characters with a letter and a digit."""
+    return re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}" % least)
+
+
 def known_spans(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, credential) of what the fixed patterns find, in code points."""
     found = []
@@ -44,6 +52,7 @@ class Format:
     """A probabilistic automaton of one kind of credential."""
 
     def __init__(self, credentials: list[str], confidence: float = 0.05):
+        self.shortest = min(map(len, credentials), default=LONG)
         self.next: list[dict[str, int]] = [{}]
         self.count: list[dict[str, int]] = [{}]  # ways on; "" counts ends
         for credential in credentials:
@@ -146,7 +155,8 @@ def scan(text: str, formats: dict[str, Format]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all credentials, by start and kind; tokens found by format overlap no other span."""
     found = [s[:3] for s in known_spans(text)]
     taken = sorted(found)
-    for m in CANDIDATE.finditer(text):
+    least = min([LONG, *(f.shortest for f in formats.values())])
+    for m in candidate(least).finditer(text):
         if not any(s < m.end() and m.start() < e for s, e, _ in taken) and any(f.score(m[0]) >= f.least for f in formats.values()):
             found.append((m.start(), m.end(), "format"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
