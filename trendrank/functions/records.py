@@ -113,6 +113,23 @@ def count_value(text: Column) -> Column:
     return parse_long(text)
 
 
+def typed_fields(field: list[Column]) -> list[Column]:
+    """The typed columns of a record, from ``video_id`` on, from its sixteen cleaned fields."""
+    return [
+        field[0].alias("video_id"),
+        trending_day(field[1]).alias("trending_day"),
+        field[2].alias("title"),
+        field[3].alias("channel_title"),
+        category_id(field[4]).alias("category_id"),
+        publish_instant(field[5]).alias("publish_time"),
+        tag_list(field[6]).alias("tags"),
+        *[count_value(field[i]).alias(name) for i, name in enumerate(("views", "likes", "dislikes", "comment_count"), 7)],
+        field[11].alias("thumbnail_link"),
+        *[flag(field[i]).alias(name) for i, name in enumerate(("comments_disabled", "ratings_disabled", "video_error_or_removed"), 12)],
+        field[15].alias("description"),
+    ]
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

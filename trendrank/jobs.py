@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.functions.records import RECORD_COLUMNS
 from trendrank.plans import fields as field_plans
+from trendrank.plans import forecast as forecast_plans
+from trendrank.plans import full_records as full_record_plans
 from trendrank.plans import lines as line_plans
+from trendrank.plans import links as link_plans
 from trendrank.plans import records as record_plans
 from trendrank.plans import refresh as refresh_plans
 from trendrank.plans import sketches as sketch_plans
@@ -61,6 +64,11 @@ def top_channels_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_plans.run_top_channels_raw_export(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "top-channels-raw-export"))
 
 
+def top_publish_dates_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The publish-date report over the lines as stored, for lines that were normalized earlier."""
+    return refresh_plans.run_top_publish_dates(spark, table_path(base_dir, "export_lines"), scratch_path(spark, "top-publish-dates-raw-export"), normalized=True)
+
+
 def channel_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summed views and line counts for every channel."""
     return line_plans.channel_view_totals(export_lines(spark, base_dir))
@@ -133,6 +141,16 @@ def parse_trending_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(records)
 
 
+def full_trending_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed records whose quoted fields may run over several lines, so descriptions are complete."""
+    return full_record_plans.full_trending_records(export_lines(spark, base_dir))
+
+
+def description_link_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sites that descriptions link to, with the videos and channels that link there."""
+    return link_plans.description_link_sites(full_trending_records(spark, base_dir))
+
+
 def export_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines that are not records, with the first reason each failed."""
     return record_plans.export_rejected_lines(export_lines(spark, base_dir))
@@ -210,6 +228,16 @@ def top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return video_plans.top_tags(_records(spark, base_dir))
 
 
+def related_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag, the ten tags that most often accompany it on a video."""
+    return video_plans.related_tags(_records(spark, base_dir))
+
+
+def forecast_trending_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each trending video's views one day ahead, for the last two weeks and for tomorrow."""
+    return forecast_plans.forecast_trending_views(_records(spark, base_dir))
+
+
 def repeated_video_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """(video, day) pairs on several records, with distinct line texts and files."""
     return video_plans.repeated_video_days(_records(spark, base_dir, extra=("value",)))
@@ -255,6 +283,11 @@ def snapshot_count_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_plans.snapshot_count_regressions(_records(spark, base_dir), video_snapshots(spark, base_dir))
 
 
+def channel_daily_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views that each channel's videos gained per trending day, over exports and snapshots together."""
+    return snapshot_plans.channel_daily_gains(snapshot_plans.upsert_video_snapshots(_records(spark, base_dir), video_snapshots(spark, base_dir)))
+
+
 # Sketches -------------------------------------------------------------------
 
 def approx_distinct_videos_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendrank.session import scratch_path
+
 
 def computed_once(df: DataFrame) -> DataFrame:
     """The same rows and columns, with later filters kept above this point."""
     return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to the session's scratch folder and read again, so that several later steps compute them once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

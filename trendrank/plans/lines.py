@@ -15,7 +15,7 @@ Plans:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.fields import (
@@ -51,15 +51,17 @@ def normalize_publish_time(lines: DataFrame, index: int = PUBLISH_TIME_INDEX, wi
     return normalize_value(lines, "value", index, width, header_prefix)
 
 
-def line_facts(lines: DataFrame, header: str | None = None, normalized: bool = False, find_header: bool = True) -> DataFrame:
+def line_facts(lines: DataFrame, header: Column | str | None = None, normalized: bool = False, find_header: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """What the rankings read from each line, from one split of its leading fields.
 
     Columns: ``counted`` (false for header lines), ``channel_title``,
     ``views``, ``publish_date`` (null unless the line is counted and its
-    publish-time field is date-shaped) and ``video_id`` (field 1, cleaned).
+    publish-time field is date-shaped), ``video_id`` (field 1, cleaned) and
+    the ``keep`` columns.
 
     Lines are normalized first unless ``normalized``.  The header is the
-    given text, else (with ``find_header``) the first line.  Header lines
+    given text or column, else (with ``find_header``) the first line.  Header lines
     are flagged rather than filtered out: a filter here would be pushed below
     the normalization and split and make Spark evaluate them twice, so the
     aggregates below skip uncounted lines instead.
@@ -69,10 +71,11 @@ def line_facts(lines: DataFrame, header: str | None = None, normalized: bool = F
         header = first_line(prepared)
     counted = F.lit(True) if header is None else ~F.col("value").eqNullSafe(F.lit(header))
     width = max(CHANNEL_INDEX, PUBLISH_TIME_INDEX, VIEWS_INDEX) + 1
-    split = prepared.select(leading_fields_raw("value", width).alias("_fields"), counted.alias("counted"))
+    split = prepared.select(*keep, leading_fields_raw("value", width).alias("_fields"), counted.alias("counted"))
     n = F.size("_fields")
     date = F.when(n > PUBLISH_TIME_INDEX, clean_field(F.get("_fields", PUBLISH_TIME_INDEX)))
     return split.select(
+        *keep,
         "counted",
         F.when(n > CHANNEL_INDEX, clean_field(F.get("_fields", CHANNEL_INDEX))).otherwise(F.lit(UNKNOWN_CHANNEL)).alias("channel_title"),
         F.when(n > VIEWS_INDEX, parse_long(clean_field(F.get("_fields", VIEWS_INDEX)))).otherwise(F.lit(0).cast("bigint")).alias("views"),
@@ -254,10 +257,12 @@ SELECT publish_date, count(*) AS video_count, count(DISTINCT video_id) AS distin
 FROM dated GROUP BY publish_date
 """
 
-TOP_CHANNELS_RAW_EXPORT_SQL = TOP_CHANNELS_SQL.replace(
-    f"WITH norm AS ({NORMALIZED_LINES_SQL})",
-    "WITH norm AS (SELECT export_file, line_no, coalesce(value, '') AS value FROM export_lines)",
-)
+_NORMALIZING_SQL = f"WITH norm AS ({NORMALIZED_LINES_SQL})"
+_AS_GIVEN_SQL = "WITH norm AS (SELECT export_file, line_no, coalesce(value, '') AS value FROM export_lines)"
+
+TOP_CHANNELS_RAW_EXPORT_SQL = TOP_CHANNELS_SQL.replace(_NORMALIZING_SQL, _AS_GIVEN_SQL)
+
+TOP_PUBLISH_DATES_RAW_EXPORT_SQL = TOP_PUBLISH_DATES_SQL.replace(_NORMALIZING_SQL, _AS_GIVEN_SQL)
 
 MERGED_NORMALIZED_FILE_SQL = f"""
 SELECT row_number() OVER (ORDER BY export_file, line_no) AS position, value

@@ -22,16 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendrank.functions.fields import HEADER_PREFIX, SIGNED_DIGITS, clean_field, split_fields_raw, trim_field, unquote
-from trendrank.functions.records import (
-    RECORD_COLUMNS,
-    category_id,
-    count_value,
-    flag,
-    is_video_id,
-    publish_instant,
-    tag_list,
-    trending_day,
-)
+from trendrank.functions.records import RECORD_COLUMNS, is_video_id, trending_day, typed_fields
 from trendrank.operators.staging import computed_once
 from trendrank.sources.tables import as_line_table
 
@@ -73,22 +64,7 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     judged = cleaned.select(
         "export_file",
         "line_no",
-        f[0].alias("video_id"),
-        day.alias("trending_day"),
-        f[2].alias("title"),
-        f[3].alias("channel_title"),
-        category_id(f[4]).alias("category_id"),
-        publish_instant(f[5]).alias("publish_time"),
-        tag_list(f[6]).alias("tags"),
-        count_value(f[7]).alias("views"),
-        count_value(f[8]).alias("likes"),
-        count_value(f[9]).alias("dislikes"),
-        count_value(f[10]).alias("comment_count"),
-        f[11].alias("thumbnail_link"),
-        flag(f[12]).alias("comments_disabled"),
-        flag(f[13]).alias("ratings_disabled"),
-        flag(f[14]).alias("video_error_or_removed"),
-        f[15].alias("description"),
+        *typed_fields(f),
         "value",
         *keep,
         "channel_variant",

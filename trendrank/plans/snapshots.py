@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,20 @@ def snapshot_count_regressions(records: DataFrame, snapshots: DataFrame) -> Data
     )
 
 
+def channel_daily_gains(history: DataFrame) -> DataFrame:
+    """Views that each channel's videos gained per trending day: ``trending_day, channel_title, videos, gained_views``.
+
+    ``history`` is a snapshot table.  A gain is the difference to the video's
+    nearest earlier day and counts for the later day's channel title; first days
+    have none.  A window holds one narrow row per trending day of a video.
+    """
+    order = Window.partitionBy("video_id").orderBy("trending_day")
+    gain = F.col("views") - F.lag("views").over(order)
+    later = F.lag("trending_day").over(order).isNotNull()
+    gains = history.select("trending_day", "channel_title", gain.alias("gain"), later.alias("later")).where("later")
+    return gains.groupBy("trending_day", "channel_title").agg(F.count(F.lit(1)).alias("videos"), F.sum("gain").alias("gained_views"))
+
+
 # ---------------------------------------------------------------------------
 # The table on disk.
 
@@ -218,6 +232,13 @@ SELECT coalesce(i.video_id, s.video_id) AS video_id,
 FROM snap s FULL OUTER JOIN inc i ON s.video_id = i.video_id AND s.trending_day = i.trending_day
 """)
 
+CHANNEL_DAILY_GAINS_SQL = f"""
+SELECT trending_day, channel_title, count(*) AS videos, CAST(sum(gain) AS BIGINT) AS gained_views
+FROM (SELECT trending_day, channel_title, views - lag(views) OVER v AS gain FROM ({UPSERT_VIDEO_SNAPSHOTS_SQL}) h
+      WINDOW v AS (PARTITION BY video_id ORDER BY trending_day) QUALIFY row_number() OVER v > 1) g
+GROUP BY trending_day, channel_title
+"""
+
 SNAPSHOT_COUNT_REGRESSIONS_SQL = _with_records("""
 SELECT s.video_id, s.trending_day, s.views AS snapshot_views, i.views AS export_views,
        s.views - i.views AS shortfall

@@ -167,6 +167,23 @@ def top_tags(records: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return top_k(counts, "videos", "tag", k)
 
 
+def related_tags(records: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """Per tag, the ``k`` tags that most often share a video with it: ``tag, rank, related_tag, videos``.
+
+    Each video lists its different tags once, so its pairs are made where it
+    lies and are counted before they are shuffled.  Both orders of a pair share
+    one count.  A very common tag is spread over tasks by the other tag of its
+    pairs, and each task passes on its own best ``k`` for it.
+    """
+    tagged = records.select("video_id", F.explode("tags").alias("tag")).where("tag != ''")
+    videos = tagged.groupBy("video_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    first = videos.select("tags", F.posexplode("tags").alias("_at", "tag"))
+    pairs = first.select("tag", F.explode(F.slice("tags", F.col("_at") + 2, F.size("tags"))).alias("related_tag"))
+    counts = pairs.groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("videos"))
+    both = F.array(F.struct("tag", "related_tag"), F.struct(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag")))
+    return top_k_per_group(counts.select(F.inline(both), "videos"), "tag", "videos", "related_tag", k)
+
+
 def repeated_video_days(records: DataFrame) -> DataFrame:
     """(video, trending day) pairs on two or more records; ``records`` must carry ``value``.
 
@@ -374,6 +391,15 @@ SELECT CAST(row_number() OVER (ORDER BY videos DESC, tag) AS INTEGER) AS rank, t
 ORDER BY videos DESC, tag LIMIT 10
 """
 
+RELATED_TAGS_SQL = """
+WITH tagged AS (
+  SELECT DISTINCT video_id, tag FROM (SELECT video_id, unnest(tags) AS tag FROM {records} r) u WHERE tag <> ''
+)
+SELECT a.tag, CAST(row_number() OVER (PARTITION BY a.tag ORDER BY count(*) DESC, b.tag) AS INTEGER) AS rank, b.tag AS related_tag, count(*) AS videos
+FROM tagged a JOIN tagged b ON a.video_id = b.video_id AND a.tag <> b.tag
+GROUP BY a.tag, b.tag QUALIFY rank <= 10
+"""
+
 REPEATED_VIDEO_DAYS_SQL = """
 SELECT video_id, trending_day, count(*) AS record_count, count(DISTINCT value) AS distinct_lines,
        count(DISTINCT export_file) AS files
@@ -442,6 +468,7 @@ DAILY_CHANNEL_VIEWS_SQL = _over_records(DAILY_CHANNEL_VIEWS_SQL)
 DAILY_TOP_CHANNELS_SQL = _over_records(DAILY_TOP_CHANNELS_SQL)
 TOP_VIDEOS_BY_VIEWS_SQL = _over_records(TOP_VIDEOS_BY_VIEWS_SQL)
 TOP_TAGS_SQL = _over_records(TOP_TAGS_SQL)
+RELATED_TAGS_SQL = _over_records(RELATED_TAGS_SQL)
 REPEATED_VIDEO_DAYS_SQL = _over_records(REPEATED_VIDEO_DAYS_SQL)
 CHANNEL_NAME_VARIANTS_SQL = _over_records(CHANNEL_NAME_VARIANTS_SQL)
 VIDEO_TRENDING_STREAKS_SQL = _over_records(VIDEO_TRENDING_STREAKS_SQL)
