@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.llm import decontaminate, jaccard_join, language, lattice_score, page_text, passages, pieces, quality_rules, secret_scan, toxicity
+from trendrank.llm import decontaminate, filter_audit, jaccard_join, language, lattice_score, page_text, passages, pieces, quality_rules, secret_scan, subword_classifier, toxicity
 from trendrank.session import scratch_path
 
 
@@ -110,3 +110,17 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, also with small changes."""
     return passages.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from three quarters of the labelled ones."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    held_out = fold("doc_id", 4, 2)
+    model = subword_classifier.fit_subwords(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), subword_classifier.label_probability(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, by language."""
+    return filter_audit.audit_document_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
