@@ -76,6 +76,21 @@ def test_running_totals_streams(spark, source, tmp_path):
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
+def test_reading_totals_takes_the_last_table_and_later_changes(spark, source, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    lines = _run_in_two_parts(spark, source, tmp_path, lambda s: streams.start_channel_view_totals(s, out, ckpt, fold_every=1))
+    got = streams.latest_per_key(spark, out, "channel_title")
+    assert as_bag(got.select("channel_title", "total_views", "line_count").collect()) == as_bag(L.channel_view_totals(lines, header=EXPORT_HEADER).collect())
+    assert len(os.listdir(os.path.join(out, "changes"))) >= 2
+    assert len({os.path.dirname(path) for path in got.inputFiles()}) == 1
+    # A table that isn't complete is passed over.
+    last = max(os.listdir(os.path.join(out, "totals")))
+    os.remove(os.path.join(out, "totals", last, "_SUCCESS"))
+    again = streams.latest_per_key(spark, out, "channel_title")
+    assert as_bag(again.collect()) == as_bag(got.collect())
+    assert {os.path.basename(os.path.dirname(os.path.dirname(path))) for path in again.inputFiles()} == {"totals", "changes"}
+
+
 def test_date_count_stream(spark, source, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     lines = _run_in_two_parts(spark, source, tmp_path, lambda s: streams.start_publish_date_counts(s, out, ckpt))

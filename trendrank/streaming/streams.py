@@ -11,14 +11,16 @@ Sinks are exactly-once by construction: every micro-batch is written with
 A batch that is replayed after a failure (Spark re-runs the same offsets
 with the same state) rewrites the same folder with the same rows, so no row
 is lost or repeated.  Running aggregates emit only the keys a batch changed
-(update mode) as a change log; ``latest_per_key`` reads the current totals
-back from it.
+(update mode) as a change log, which is folded into a whole table every
+few batches; ``latest_per_key`` reads the current totals back from the last
+such table and the changes since then, however many batches there were.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ from trendrank.plans.snapshots import merge_into_snapshot_table
 LINE_STREAM_SCHEMA = "export_file string, line_no bigint, value string, ingested_at timestamp"
 BATCH_COLUMN = "batch_id"
 
+# Batches after which running totals are written as a whole table.
+FOLD_EVERY = 20
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -84,14 +89,31 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
-def latest_per_key(spark: SparkSession, root: str, key: str, schema: str | None = None) -> DataFrame:
-    """The newest row per key from a change log written batch by batch.
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches that have a folder under ``root``, latest first."""
+    if not path_exists(spark, root):
+        return []
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [f.getPath().getName() for f in jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jpath)]
+    return sorted((int(name.split("=")[1]) for name in names if name.startswith(f"{BATCH_COLUMN}=")), reverse=True)
 
-    When no batch has written anything yet, an empty table with ``schema``.
+
+def latest_per_key(spark: SparkSession, root: str, key: str, schema: str | None = None, up_to: int | None = None) -> DataFrame:
+    """The newest row per key of a running total, as of the latest batch or batch ``up_to``.
+
+    Reads the last complete table of totals (``totals/``) and the changes after
+    it (``changes/``).  When no batch has written anything yet, an empty table with
+    ``schema``.
     """
-    if schema is not None and not path_exists(spark, root):
+    totals, changes = os.path.join(root, "totals"), os.path.join(root, "changes")
+    # A table counts once its last file is written, and one of the latest batch may still be under way.
+    folded = next((n for n in _batches(spark, totals) if (up_to is None or n < up_to) and path_exists(spark, f"{_batch_folder(totals, n)}/_SUCCESS")), -1)
+    since = [n for n in _batches(spark, changes) if n > folded and (up_to is None or n <= up_to)]
+    parts = [spark.read.option("basePath", base).parquet(*[_batch_folder(base, n) for n in own])
+             for base, own in ((totals, [folded] if folded >= 0 else []), (changes, since)) if own]
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(root)
+    log = reduce(DataFrame.unionByName, parts)
     rest = [c for c in log.columns if c not in (key, BATCH_COLUMN)]
     newest = log.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_row"))
     return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
@@ -155,23 +177,28 @@ def publish_date_counts_stream(lines: DataFrame, header: str = EXPORT_HEADER) ->
     return counts_per_publish_date(_facts(lines, header))
 
 
-def _start_change_log(totals: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+def _start_change_log(totals: DataFrame, key: str, output_dir: str, checkpoint_dir: str, trigger: dict | None, fold_every: int) -> StreamingQuery:
+    """Log the changed totals of each batch; every ``fold_every`` batches, write all totals as a table."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_folder(os.path.join(output_dir, "changes"), batch_id))
+        if batch_id % fold_every == fold_every - 1:
+            current = latest_per_key(batch.sparkSession, output_dir, key, up_to=batch_id)
+            current.write.mode("overwrite").parquet(_batch_folder(os.path.join(output_dir, "totals"), batch_id))
 
     return _start(totals, write_batch, checkpoint_dir, output_mode="update", trigger=trigger)
 
 
 def start_channel_view_totals(lines: DataFrame, output_dir: str, checkpoint_dir: str, header: str = EXPORT_HEADER,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep per-channel totals in checkpointed state; log the changed totals of each batch."""
-    return _start_change_log(channel_totals_stream(lines, header), output_dir, checkpoint_dir, trigger)
+    return _start_change_log(channel_totals_stream(lines, header), "channel_title", output_dir, checkpoint_dir, trigger, fold_every)
 
 
 def start_publish_date_counts(lines: DataFrame, output_dir: str, checkpoint_dir: str, header: str = EXPORT_HEADER,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep per-date counts in checkpointed state; log the changed counts of each batch."""
-    return _start_change_log(publish_date_counts_stream(lines, header), output_dir, checkpoint_dir, trigger)
+    return _start_change_log(publish_date_counts_stream(lines, header), "publish_date", output_dir, checkpoint_dir, trigger, fold_every)
 
 
 def start_top_channels(lines: DataFrame, output_dir: str, checkpoint_dir: str, k: int = 10, header: str = EXPORT_HEADER,
