@@ -45,7 +45,8 @@ def merged(text: str, scores: dict[str, float], parts_left: int = 1) -> list[str
 class PieceTable(dict):
     """Maps a segment of normalized text to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         ids = range(lib.get_piece_size())
@@ -74,7 +75,7 @@ class PieceTable(dict):
 
     def fits(self, pair: int) -> bool:
         """Whether BPE leaves the two pieces, joined, as these two; remembered for the next time."""
-        if len(self.compatible) >= REMEMBERED:
+        if len(self.compatible) >= self.remembered:
             self.compatible.clear()
         first, second = divmod(pair, PAIR)
         known = self.compatible[pair] = self.stay_apart(self.pieces[first], self.pieces[second])
@@ -123,7 +124,7 @@ class PieceTable(dict):
         found.reverse()
         ids = b"".join(found)
         if size <= 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.clear()
             self[segment] = ids
         return ids
@@ -138,12 +139,16 @@ class PieceTable(dict):
         return self.library.decode(memoryview(ids).cast("I").tolist())
 
 
-def encode_texts(text: Column, model: bytes) -> Column:
-    """The ids of a text as little-endian unsigned 32-bit integers in a row; null counts as empty, which has begin and end."""
+def encode_texts(text: Column, model: bytes, remembered: int = REMEMBERED) -> Column:
+    """The ids of a text as little-endian unsigned 32-bit integers in a row; null counts as empty, which has begin and end.
+
+    Fewer ``remembered`` segments take less memory and more time.
+    """
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        table = piece_table(model)
+        table = piece_table(model, remembered)
+        pa.default_memory_pool().release_unused()  # what earlier steps left in this worker
         return pa.array([table.encode(value.as_py() or "") for value in texts], pa.binary())
 
     return encode(text)
@@ -161,6 +166,6 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
 
 @lru_cache(maxsize=2)
-def piece_table(model: bytes) -> PieceTable:
+def piece_table(model: bytes, remembered: int = REMEMBERED) -> PieceTable:
     """One table for all tasks of a Python worker."""
-    return PieceTable(model)
+    return PieceTable(model, remembered)
