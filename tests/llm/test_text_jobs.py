@@ -144,9 +144,15 @@ def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     languages = queries.document_languages(spark, folder).where("held_out").join(docs, "doc_id")
     assert languages.where("lang_pred = lang").count() >= 0.97 * languages.count()
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    toxic = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
-    assert toxic.where("predicted = toxic").count() >= 0.93 * toxic.count()
+
+
+def test_toxic_texts_are_found(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    held = [(labels[r["doc_id"]], r["predicted"]) for r in queries.toxicity_scores(spark, folder).where("held_out").collect() if r["doc_id"] in labels]
+    found, false_alarms = ([p for toxic, p in held if toxic == label] for label in (1, 0))
+    # About a sixth of the texts labelled toxic have nothing that others don't have as well.
+    assert sum(found) >= 0.75 * len(found) and sum(false_alarms) <= 0.01 * len(false_alarms)
 
 
 def test_pages_and_passages_run(spark, folder):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.llm import decontaminate, filter_audit, jaccard_join, language, lattice_score, page_text, passages, pieces, quality_rules, secret_scan, subword_classifier, toxicity
-from trendrank.session import scratch_path
+from trendrank.operators.staging import stored
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:
@@ -50,18 +50,21 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(_table(spark, base_dir, "documents"))
 
 
+#: Labelled documents that the toxicity model learns from, at most.
+LEARNT_LABELS = 20_000
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and toxicity label of the labelled documents, stored, since training reads them more than once."""
-    path = scratch_path(docs.sparkSession, "labelled")
-    labels.select("doc_id", "toxic").where("toxic is not null").distinct().join(docs.select("doc_id", "text"), "doc_id").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """Text and toxicity label of at most ``LEARNT_LABELS`` documents, stored, since training reads them more than once."""
+    sample = subword_classifier.labelled_sample(docs, labels, "toxic", LEARNT_LABELS)
+    return stored(sample.withColumnRenamed("label", "toxic"), "labelled")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability that each document is toxic, learnt from four fifths of the labelled ones."""
     docs = _table(spark, base_dir, "documents")
-    learnt = docs.where(~fold("doc_id", 5, 0))
-    model = toxicity.fit_toxicity(labelled_documents(learnt, _table(spark, base_dir, "labels")))
+    learnt, labels = (table.where(~fold("doc_id", 5, 0)) for table in (docs, _table(spark, base_dir, "labels")))
+    model = toxicity.fit_toxicity(labelled_documents(learnt, labels))
     scored = docs.select("doc_id", fold("doc_id", 5, 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

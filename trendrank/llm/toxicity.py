@@ -14,6 +14,9 @@ from trendrank.llm.grams import Tally, characters, gram_codes
 
 SIZES = (3, 4, 5)
 
+#: Keeps the sum over a text's n-grams small, so that training takes even steps.
+SCALE = 0.1
+
 
 def _gram_set(text: str | None) -> np.ndarray:
     return np.unique(gram_codes(characters(text or ""), SIZES))
@@ -38,9 +41,9 @@ class ToxicityModel:
         return np.unique(at[self.grams[at] == codes])
 
     def score(self, text: str | None) -> float:
-        """The probability of the label; each text's features are scaled to length 1."""
+        """The probability of the label.  An n-gram counts the same in texts of every length."""
         own = self.features(text)
-        total = self.prior + (self.ratios[own] * self.weights[own]).sum() / max(1.0, len(own)) ** 0.5
+        total = self.prior + SCALE * (self.ratios[own] * self.weights[own]).sum()
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
@@ -72,16 +75,21 @@ def gram_ratios(rows: DataFrame, all_yes: int, all_no: int, features: int) -> Da
     return counts.select("gram", ratio.alias("ratio"), gain.alias("gain")).orderBy(F.desc("gain"), "gram").limit(features).select("gram", "ratio")
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", features: int = 4000, fit_rows: int = 8000, steps: int = 200) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", features: int = 4000, fit_rows: int = 8000, steps: int = 200,
+                 false_alarms: float = 0.005) -> ToxicityModel:
     """Learn from the labelled rows of a table (label 1 or 0; rows with another label or none are ignored).
 
-    The log-count ratios come from all labelled texts.  The weights are fitted
-    by logistic regression on at most ``fit_rows`` different texts, as many
-    with the label as without, which a hash picks.  With one label only, or
-    none, each text gets the share of that label as its score.  ``labelled``
-    is read a few times; pass a stored table rather than a join.
+    The log-count ratios come from all labelled texts but a fifth, which a hash
+    keeps aside.  The weights are fitted by logistic regression on at most
+    ``fit_rows`` different texts, as many with the label as without, which a hash
+    picks.  The fifth kept aside sets the scale: a score of 0.5 is where about
+    ``false_alarms`` of its texts without the label lie above, unless fewer do so
+    anyway.  With one label only, or none, each text gets the share of that label as its
+    score.  ``labelled`` is read a few times; pass a stored table rather than a join.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
+    every = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
+    aside = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
+    rows = every.where(~aside)
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     yes, no = counts.get(1, 0), counts.get(0, 0)
     prior = float(np.log((yes + 0.5) / (no + 0.5)))
@@ -108,6 +116,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     model.weights, intercept = _regression([np.array(r[2], np.int64) for r in picked], labels, model.ratios, steps)
     # The even choice of both sides is undone in the intercept.
     model.prior = intercept + prior - float(np.log(labels.sum() / (len(labels) - labels.sum())))
+    cut = every.where(aside & (F.col("label") == 0)).agg(F.percentile_approx(toxicity(F.col("text"), model), 1 - false_alarms, 100_000)).first()[0]
+    cut = max(cut or 0.5, model.score(None))  # an empty text says nothing, so it stays below
+    if cut < 0.5:
+        model.prior -= float(np.log(cut / (1 - cut))) + 1e-6
     return model
 
 
@@ -115,7 +127,7 @@ def _regression(own: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, s
     """Logistic regression by Adam over all rows at once; rows list the features that they have."""
     size = np.array([len(x) for x in own])
     column, row = np.concatenate([*own, np.empty(0, np.int64)]).astype(np.int64), np.repeat(np.arange(len(own)), size)
-    value = ratios[column] / np.sqrt(size[row])
+    value = SCALE * ratios[column]
     weights = np.zeros(len(ratios) + 1)  # the last is the intercept
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
