@@ -19,7 +19,7 @@ from trendrank.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that score below 0.5, by a model of all those with a label."""
+    """Documents that score below 0.5, by a model of those with a label.  Null texts count as empty."""
     model = fit_toxicity(labelled_documents(docs, spark.read.parquet(f"{base_dir}/labels.parquet")))
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
@@ -29,26 +29,35 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
     Of rows with the same id and text one stays; documents without an id stay.
     """
-    groups = near_duplicate_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # An id may stand for several texts, so a document goes by both.
+    key = F.xxhash64("text")
+    groups = near_duplicate_groups(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"), words=5, percent=80)
+    copies = groups.where("doc_id != component_id").select("doc_id.*").distinct().toDF("_copy_id", "_copy_key")
+    left = docs.join(copies, (F.col("doc_id") == F.col("_copy_id")) & (key == F.col("_copy_key")), "left_anti")
     return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(left.where("doc_id is null"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; those without a text stay."""
     return without_benchmark(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, with credentials replaced in the text and n_chars counted anew."""
+    """All documents, with credentials replaced in the text and n_chars counted anew; a null text stays null."""
     cleaned = docs.withColumn("text", redacted(F.col("text"), infer_formats(docs)))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
+#: Segments that a worker remembers, fewer than for encoding alone, as it also holds what earlier stages left.
+REMEMBERED = 100_000
+
+
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents with their token ids (little-endian unsigned 32-bit integers) and how many there are."""
-    ids = docs.select(*[c for c in docs.columns if c not in ("ids", "n_tokens")], encode_texts(F.col("text"), tokenizer_model()).alias("ids"))
+    """All documents with their token ids (little-endian unsigned 32-bit integers) and how many there are.
+
+    Null texts count as empty, which has a begin and an end.
+    """
+    ids = docs.select(*[c for c in docs.columns if c not in ("ids", "n_tokens")], encode_texts(F.col("text"), tokenizer_model(), REMEMBERED).alias("ids"))
     return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint")).drop("text")
 
 
