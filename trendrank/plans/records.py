@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.fields import HEADER_PREFIX, SIGNED_DIGITS, clean_field, split_fields_raw, trim_field, unquote
 from trendrank.functions.records import RECORD_COLUMNS, is_video_id, trending_day, typed_fields
-from trendrank.operators.staging import computed_once
+from trendrank.operators.staging import computed_once, stored
 from trendrank.sources.tables import as_line_table
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -156,10 +156,15 @@ def late_export_files(lines: DataFrame) -> DataFrame:
 
 def run_parse_trending_export(spark: SparkSession, input_path: str, records_path: str, quarantine_path: str,
                               mode: str = "errorifexists") -> None:
-    """Write the typed records and the quarantine of an export-line table as Parquet tables."""
-    lines = as_line_table(spark.read.parquet(input_path))
-    parse_trending_export(lines).write.mode(mode).parquet(records_path)
-    export_rejected_lines(lines).write.mode(mode).parquet(quarantine_path)
+    """Write the typed records and the quarantine of an export-line table as Parquet tables.
+
+    Each line is parsed once: the judged lines are stored, and both tables are taken from there.
+    """
+    rejected = F.col("reason").isNotNull()
+    judged = classify_lines(as_line_table(spark.read.parquet(input_path))).select(*RECORD_COLUMNS, F.when(rejected, F.col("value")).alias("value"), "reason")
+    judged = stored(judged, "judged-lines")
+    judged.where(~rejected).select(*RECORD_COLUMNS).write.mode(mode).parquet(records_path)
+    judged.where(rejected).select("export_file", "line_no", "value", "reason").write.mode(mode).parquet(quarantine_path)
 
 
 # ---------------------------------------------------------------------------
