@@ -16,9 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.functions.records import RECORD_COLUMNS
+from trendrank.operators.staging import stored
+from trendrank.plans import clean_exports as clean_export_plans
 from trendrank.plans import fields as field_plans
 from trendrank.plans import forecast as forecast_plans
 from trendrank.plans import full_records as full_record_plans
+from trendrank.plans import history as history_plans
+from trendrank.plans import keywords as keyword_plans
 from trendrank.plans import lines as line_plans
 from trendrank.plans import links as link_plans
 from trendrank.plans import records as record_plans
@@ -146,6 +150,11 @@ def full_trending_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_record_plans.full_trending_records(export_lines(spark, base_dir))
 
 
+def clean_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each export rewritten as a clean CSV file, and the records written."""
+    return clean_export_plans.run_clean_export_files(export_lines(spark, base_dir), scratch_path(spark, "clean-exports"))
+
+
 def description_link_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sites that descriptions link to, with the videos and channels that link there."""
     return link_plans.description_link_sites(full_trending_records(spark, base_dir))
@@ -233,6 +242,11 @@ def related_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return video_plans.related_tags(_records(spark, base_dir))
 
 
+def channel_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel, the ten words that most set its videos apart from all others."""
+    return keyword_plans.channel_keywords(_records(spark, base_dir))
+
+
 def forecast_trending_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trending video's views one day ahead, for the last two weeks and for tomorrow."""
     return forecast_plans.forecast_trending_views(_records(spark, base_dir))
@@ -288,6 +302,27 @@ def channel_daily_gains(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_plans.channel_daily_gains(snapshot_plans.upsert_video_snapshots(_records(spark, base_dir), video_snapshots(spark, base_dir)))
 
 
+def _video_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history_plans.video_days(_records(spark, base_dir), video_snapshots(spark, base_dir))
+
+
+def complete_view_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A view count for every day of each video, with estimates for lost days."""
+    return history_plans.complete_view_history(_video_days(spark, base_dir))
+
+
+def merged_channel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channels recognized across their titles, with their videos and views."""
+    days = stored(_video_days(spark, base_dir), "video-days")
+    return history_plans.merged_channel_totals(days, stored(history_plans.channel_titles(days), "channel-titles"))
+
+
+def weekly_channel_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week's ten channels by newly gained views."""
+    days = stored(_video_days(spark, base_dir), "video-days")
+    return history_plans.weekly_channel_chart(days, stored(history_plans.channel_titles(days), "channel-titles"))
+
+
 # Sketches -------------------------------------------------------------------
 
 def approx_distinct_videos_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:

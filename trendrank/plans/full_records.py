@@ -118,18 +118,24 @@ def record_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     return alone.union(joined.select("export_file", "start", F.size("_lines").cast("bigint"), F.array_join("_lines.text", "\n")))
 
 
-def full_trending_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Typed trending records from whole records: 16 fields, a video id and a trending date.
+def record_fields(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The fields of trending records as text, ``_f0`` to ``_f15``, beside ``export_file, line_no, line_count``.
 
-    Texts keep their quotes and line feeds; tags lose their quotes.
+    A trending record has 16 fields, a video id and a trending date.  Texts
+    keep their quotes and line feeds; tags lose their quotes.
     """
     split = record_texts(lines, chunk_lines).select("export_file", "line_no", "line_count", quoted_fields(F.col("text")).alias("_fields"))
     split = computed_once(split).where(F.size("_fields") == EXPORT_FIELD_COUNT)
     said = [field_text(F.get("_fields", i)) for i in range(EXPORT_FIELD_COUNT)]
     said[6] = unquote(said[6])
     cleaned = split.select("export_file", "line_no", "line_count", *[trim_field(text).alias(f"_f{i}") for i, text in enumerate(said)])
-    typed = cleaned.where(is_video_id(F.col("_f0")) & trending_day(F.col("_f1")).isNotNull())
-    return typed.select("export_file", "line_no", "line_count", *typed_fields([F.col(f"_f{i}") for i in range(EXPORT_FIELD_COUNT)]))
+    return cleaned.where(is_video_id(F.col("_f0")) & trending_day(F.col("_f1")).isNotNull())
+
+
+def full_trending_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Typed trending records from whole records."""
+    fields = record_fields(lines, chunk_lines)
+    return fields.select("export_file", "line_no", "line_count", *typed_fields([F.col(f"_f{i}") for i in range(EXPORT_FIELD_COUNT)]))
 
 
 # ---------------------------------------------------------------------------
