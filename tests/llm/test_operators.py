@@ -1,6 +1,7 @@
 """The text operators on small rows, many of them odd.  All texts, names and credentials are made up for the tests."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -128,6 +129,27 @@ def test_formats_find_credentials_without_a_keyword():
     assert not secret_scan.scan("ſecret: abcdefg, token: abc", formats)
 
 
+def test_formats_keep_lengths_and_find_held_out_credentials():
+    """The credentials are made up for the test: two forms under one keyword."""
+    make = random.Random(9)
+    known = ["".join(make.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40)) for _ in range(500)]
+    known += ["sk-" + "".join(make.choice("0123456789abcdef") for _ in range(24)) for _ in range(500)]
+    learnt = secret_scan.Format(known[:400] + known[500:900])
+    held_out = known[400:500] + known[900:]
+    assert sum(secret_scan.scan(f"see {c} here", {"assign": learnt}) == [(4, 4 + len(c), "format")] for c in held_out if not secret_scan.HEX.search(c)) >= 0.95 * 100
+    assert sum(learnt.score(c) >= learnt.least for c in held_out) >= 0.95 * len(held_out)
+    for wrong in (known[0] + known[1][:36], known[0][:16] + "0" * 60, known[0][:30], known[600][:20], known[600] + "0"):
+        assert learnt.score(wrong) == -math.inf
+    assert len(learnt.next) < 200
+
+
+def test_measures_replace_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "two words", -5, "x", True), (2, None, -5, "y", None)], "doc_id bigint, text string, N_words bigint, quality string, kept boolean")
+    judged = quality_rules.judge_quality(docs)
+    assert len({c.lower() for c in judged.columns}) == len(judged.columns)
+    assert {r["doc_id"]: r["n_words"] for r in judged.collect()} == {1: 2, 2: 0}
+
+
 def test_formats_find_short_credentials():
     """The credentials are made up for the test."""
     make = random.Random(8)

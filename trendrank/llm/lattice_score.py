@@ -200,8 +200,8 @@ def score_texts(docs: DataFrame, training: DataFrame, model: bytes, doc_id: str
                     log.clear()
                 words = list(set().union(*own).difference(log))
                 log.update(zip(words, lattice.word_logs(words)[0].tolist()))
-                row, word, times, n, known, base, total = [], [], [], [], [], [], []
-                for key, counter in zip(part.column(0).to_pylist(), own):
+                row, ids, word, times, n, known, base, total = [], [], [], [], [], [], [], []
+                for key, own_id, counter in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), own):
                     usual = [(frequent[w], k) for w, k in counter.items() if w in frequent]
                     rare = [(w, k) for w, k in counter.items() if w not in frequent]
                     # A row for the text itself; no word has a space.
@@ -209,23 +209,26 @@ def score_texts(docs: DataFrame, training: DataFrame, model: bytes, doc_id: str
                     word += [b" %d" % key, *[w for w, _ in rare]]
                     times += [0, *[k for _, k in rare]]
                     rest = [None] * len(rare)
+                    ids += [own_id, *rest]
                     n += [sum(counter.values()) + 1, *rest]
                     known += [sum(k for _, k in usual) + end_known, *rest]
                     base += [float(sum(k * np.log10(c + 1) for c, k in usual)) + end_log, *rest]
                     total += [(sum(k * log[w] for w, k in counter.items()) + lattice.end) / np.log(10), *rest]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row, pa.int64()), pa.array(word, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(total, pa.float64())],
-                    ["row", "word", "times", "n_tokens", "known", "base", "score"])
+                    [pa.array(row, pa.int64()), pa.array(ids, part.schema.field(2).type), pa.array(word, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(total, pa.float64())],
+                    ["row", "doc_id", "word", "times", "n_tokens", "known", "base", "score"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    parts = rows.select("row", "text").mapInArrow(score, "row bigint, word string, times bigint, n_tokens bigint, known bigint, base double, score double")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id"))
+    # The id comes along with the text, since another scan of a shuffled input might number its rows otherwise.
+    parts = rows.mapInArrow(score, f"row bigint, doc_id {rows.schema['doc_id'].dataType.simpleString()}, word string, times bigint, n_tokens bigint, known bigint, base double, score double")
     rare = counts.where(~common)
     total = parts.join(rare, "word", "left").groupBy("row").agg(
+        F.max_by("doc_id", "n_tokens").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
         (F.sum("known") + F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0))).alias("n_known"),
         (F.sum("base") + F.coalesce(F.sum(F.col("times") * F.log10(F.col("n") + 1)), F.lit(0.0))).alias("base"),
         F.max("score").alias("score"),
     )
-    return rows.select("row", "doc_id").join(total, "row").select(
+    return total.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score")

@@ -26,6 +26,7 @@ RULES = {
 #: ASCII white space, for a character class.
 SPACE = "\\x20\\x09-\\x0D"
 VOTES = [f"vote_{name}" for name in RULES]
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -34,9 +35,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     n_words, word_chars (code points in words), n_symbols, n_capitals and
     n_marks (exclamation and question marks), n_lines (with a word) and
     n_dup_lines (those equal to an earlier one), n_repeat_words (words in
-    three-word windows that the text has twice or more).
+    three-word windows that the text has twice or more).  They replace columns of
+    the same names, as do the votes and verdicts that follow from them.
     """
-    own = docs.columns
+    own = [c for c in docs.columns if c.lower() not in (*MEASURES, *VOTES, "quality", "kept")]
 
     def with_columns(rows: DataFrame, drop: tuple[str, ...] = (), **columns: Column) -> DataFrame:
         return computed_once(rows.select(*[c for c in rows.columns if c not in drop], *[c.alias(n) for n, c in columns.items()]))
@@ -66,8 +68,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     # Each repeated window adds the words up to the next one, three at most.
     covered = F.expr("aggregate(transform(_places, (p, i) -> least(3, coalesce(get(_places, i + 1) - p, 3))), 0L, (a, b) -> a + b)")
-    names = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_lines", "n_dup_lines"]
-    return computed_once(rows.select("_row", *names, covered.alias("n_repeat_words"))).select("_row.*", *names, "n_repeat_words")
+    return computed_once(rows.select("_row", *MEASURES[:-1], covered.alias(MEASURES[-1]))).select("_row.*", *MEASURES)
 
 
 def with_votes(measured: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Finds credentials in texts: by fixed patterns, and by formats inferred from the credentials that those find.
 
 A format is a probabilistic automaton over classes of characters.  It starts
-as the prefix tree of a kind's credentials; states whose ways on are
-statistically alike are merged, so random parts become loops and fixed
-prefixes and lengths stay.  Each token of a text that is as long as a
-credential is then scored by its likelihood under every format.
+as the prefix tree of a kind's credentials; states at the same place whose ways
+on are statistically alike are merged, so random parts become one state a
+place, and fixed prefixes and lengths stay.  Each token of a text that is as long
+as a credential is then scored by its likelihood under every format.
 """
 
 from __future__ import annotations
@@ -102,21 +102,28 @@ class Format:
                     self.next[into][c] = child
 
     def _merge_states(self) -> None:
-        kept = [0]
-        border = [(0, c) for c in sorted(self.next[0])]
-        while border:
-            parent, c = border.pop(0)
-            state = self.next[parent][c]
-            if state in kept:
-                continue
-            like = next((k for k in kept if self._alike(k, state)), None)
-            if like is None:
-                kept.append(state)
-                border += [(state, d) for d in sorted(self.next[state])]
-            else:
-                self.next[parent][c] = like
-                self._fold(like, state)
-                border += [(k, d) for k in kept for d in sorted(self.next[k]) if self.next[k][d] not in kept and (k, d) not in border]
+        """Merge alike states place by place, and number those that are left.
+
+        States at different places stay apart: most have too few examples to
+        tell them from others, and merging them would lose the length.
+        """
+        level, states = [0], [0]
+        while level:
+            ways = [(parent, c, child) for parent in level for c, child in self.next[parent].items()]
+            kept: list[int] = []
+            # Those with the most examples come first, so that rare ones join a state that is well known.
+            for parent, c, child in sorted(ways, key=lambda way: (-sum(self.count[way[2]].values()), way)):
+                like = next((state for state in kept if self._alike(state, child)), None)
+                if like is None:
+                    kept.append(child)
+                else:
+                    self.next[parent][c] = like
+                    self._fold(like, child)
+            states += kept
+            level = kept
+        number = {state: i for i, state in enumerate(states)}
+        self.count = [self.count[state] for state in states]
+        self.next = [{c: number[child] for c, child in self.next[state].items()} for state in states]
 
     def score(self, token: str) -> float:
         """Log2 likelihood a character, its end included; minus infinity if the format has no such way."""
@@ -135,7 +142,7 @@ def infer_formats(docs: DataFrame, text: str = "text", sample: int = 1000) -> di
 
     Each is inferred from at most ``sample`` different credentials of the kind,
     which a hash picks.  Values without a digit are left out, since words
-    follow "token:" too.
+    follow "token:" too.  Null texts have none, and a kind without any has no format.
     """
 
     @F.arrow_udf("array<struct<kind: string, credential: string>>")
