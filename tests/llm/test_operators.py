@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendrank.llm import decontaminate, jaccard_join, language, page_text, passages, pieces, quality_rules, queries, secret_scan, toxicity
+from trendrank.llm import decontaminate, jaccard_join, language, page_text, passages, pieces, quality_rules, queries, secret_scan, shingles, toxicity
 
 SCHEMA = "doc_id bigint, text string, score double, node string"
 
@@ -67,6 +67,26 @@ def test_linked_sets_share_a_part():
             assert np.intersect1d(jaccard_join.set_parts(one, 85)[0], jaccard_join.set_parts(other, 85)[0]).size
 
 
+def test_a_set_is_filed_under_few_shingles_and_still_meets_linked_sets():
+    make = np.random.default_rng(4)
+    for size in range(1, 400, 7):
+        one = np.unique(make.integers(0, 2**63, size, np.uint64))
+        other = one[15 * size // 100:]
+        frequent = one[::2]
+        levels = make.integers(1, 8, len(frequent)).astype(np.uint64)
+        parts = [jaccard_join.set_parts(codes, 85, frequent, levels)[0] for codes in (one, other)]
+        assert np.intersect1d(*parts).size
+        assert len(parts[0]) <= 0.15 * size + 1
+
+
+def test_word_codes_tell_the_same_words_apart_as_splitting():
+    long = "y" * 80
+    text = f" Ab  cd\tAB\ncD é {long}\x0b{long.upper()}\x1cz "
+    codes, found = shingles.spaced_word_codes(text.encode()), shingles.spaced_words(text.encode())
+    assert [codes.tolist().index(c) for c in codes.tolist()] == [found.index(w) for w in found]
+    assert not len(shingles.spaced_word_codes(b"")) and not len(shingles.spaced_word_codes(b" \n"))
+
+
 def test_changed_passage_is_found(spark):
     passage = words(5, 70)
     changed = [*passage[:30], "another", *passage[31:50], *passage[52:]]
