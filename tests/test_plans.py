@@ -7,6 +7,7 @@ import pytest
 
 from line_helpers import line_table
 from trendrank import jobs
+from trendrank.plans import clean_exports
 from trendrank.plans import lines as L
 from trendrank.plans import records as R
 from trendrank.plans import refresh
@@ -63,3 +64,8 @@ def test_registered_normalization_has_no_exchange(spark, data_dir):
 def test_both_reports_share_one_aggregate(lines):
     plan = _plan(refresh.report_lines(lines))
     assert plan.count("partial_sum") == 1 and plan.count("Expand") == 1
+
+
+def test_records_of_clean_exports_stay_in_place_once_numbered(lines):
+    plan = _plan(clean_exports.clean_export_files(lines))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -34,7 +34,8 @@ def clean_export_files(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     last = records.groupBy("export_file", "video_id", "day").agg(F.max_by(F.struct("line_no", "value"), "line_no").alias("_last"))
     placed = with_position(last.select("export_file", "_last.*"), ("export_file", "line_no"))
     first = placed.groupBy("export_file").agg(F.min("position").alias("_first"))
-    return placed.join(first, "export_file").select("export_file", (F.col("position") - F.col("_first") + 1).alias("record_no"), "value")
+    # One row an export; the texts stay where they are.
+    return placed.join(F.broadcast(first), "export_file").select("export_file", (F.col("position") - F.col("_first") + 1).alias("record_no"), "value")
 
 
 def run_clean_export_files(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> DataFrame:
