@@ -146,6 +146,20 @@ def test_windowed_stream_finalizes_and_drops_late_rows(spark, tmp_path):
     assert got == [("2024-01-01", 10), ("2024-01-02", 5), ("2024-01-10", 7)]
 
 
+def test_window_state_has_one_partition_a_core(spark, source, tmp_path):
+    """Each batch opens all of them, so many would take most of its time."""
+    _land(*source, str(tmp_path / "landing"), "all")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = start_windowed_trending_views(streams.line_stream(spark, str(tmp_path / "landing")), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+
+
 def test_windows_are_the_same_in_every_time_zone(spark):
     # A made-up trending record.
     line = "AAAAAAAAAAA,24.05.01,t,Ch,1,2024-01-01T00:00:00.000Z,[none],10,1,1,1,u,False,False,False,d"

@@ -42,12 +42,23 @@ def windowed_views_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
 
 def start_windowed_trending_views(lines: DataFrame, output_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY,
                                   trigger: dict | None = None) -> StreamingQuery:
-    """Append each batch's newly finalized windows under ``output_dir``."""
+    """Append each batch's newly finalized windows under ``output_dir``.
+
+    Every batch loads and commits all partitions of the state.  It only holds
+    the open windows, so a new stream keeps it in one partition a core at most.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
 
-    return _start(windowed_views_stream(lines, delay), write_batch, checkpoint_dir, output_mode="append", trigger=trigger)
+    # A stream takes over the session's settings when it starts.
+    spark = lines.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(configured), spark.sparkContext.defaultParallelism)))
+    try:
+        return _start(windowed_views_stream(lines, delay), write_batch, checkpoint_dir, output_mode="append", trigger=trigger)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
 
 
 def windowed_output(spark, output_dir: str) -> DataFrame:
