@@ -68,6 +68,18 @@ def test_parse_stream(spark, source, tmp_path):
     assert as_bag(rejected.collect()) == as_bag(R.export_rejected_lines(lines).collect())
 
 
+def test_streams_keep_no_batch_in_memory(spark, source, tmp_path, monkeypatch):
+    """The parsed rows of a large file are many times as large as the file."""
+    _land(*source, str(tmp_path / "landing"), "all")
+    kept = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(source[0]), name, lambda self, *_: kept.append(self) or self)
+    lines = streams.line_stream(spark, str(tmp_path / "landing"))
+    streams.start_parse_trending_export(lines, str(tmp_path / "records"), str(tmp_path / "quarantine"), str(tmp_path / "parse-checkpoint")).awaitTermination()
+    streams.start_normalize_publish_time(lines, str(tmp_path / "normalized"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert not kept
+
+
 def test_running_totals_streams(spark, source, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     lines = _run_in_two_parts(spark, source, tmp_path, lambda s: streams.start_channel_view_totals(s, out, ckpt))

@@ -131,10 +131,10 @@ def start_normalize_publish_time(lines: DataFrame, output_dir: str, checkpoint_d
     normalized = normalize_publish_time(lines.select("export_file", "line_no", "value"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.select("value").write.mode("overwrite").text(_batch_folder(os.path.join(output_dir, "text"), batch_id))
-        batch.write.mode("overwrite").parquet(_batch_folder(os.path.join(output_dir, "rows"), batch_id))
-        batch.unpersist()
+        rows = _batch_folder(os.path.join(output_dir, "rows"), batch_id)
+        batch.write.mode("overwrite").parquet(rows)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(rows)
+        written.select("value").write.mode("overwrite").text(_batch_folder(os.path.join(output_dir, "text"), batch_id))
 
     return _start(normalized, write_batch, checkpoint_dir, trigger=trigger)
 
@@ -151,12 +151,11 @@ def start_parse_trending_export(lines: DataFrame, records_dir: str, quarantine_d
     judged = classify_lines(lines.select("export_file", "line_no", "value"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Judging twice costs less than keeping the batch, whose parsed rows are many times as large as the stored lines.
         batch.where(F.col("reason").isNull()).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
             _batch_folder(records_dir, batch_id))
         batch.where(F.col("reason").isNotNull()).select("export_file", "line_no", "value", "reason").write.mode(
             "overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
-        batch.unpersist()
 
     return _start(judged, write_batch, checkpoint_dir, trigger=trigger)
 
