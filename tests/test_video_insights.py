@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
 
+from trendrank.plans import refresh
 from trendrank.plans.forecast import forecast_trending_views
 from trendrank.plans.refresh import run_csv_file_reports
 from trendrank.plans.snapshots import channel_daily_gains
@@ -93,3 +94,24 @@ def test_reports_of_a_file_depend_on_that_file_alone(spark, tmp_path):
     written = tmp_path / "two-out"
     assert [p.read_text() for p in (written / "reports/export_file=b/report=top_channels").glob("part-*")] == ['("B",7)\n("A",6)\n']
     assert "".join(p.read_text() for p in sorted((written / "normalized/export_file=b").glob("part-*"))) == "\n".join(lines).replace("T00:00:00.000Z", "") + "\n"
+
+
+def test_file_reports_send_headers_to_the_lines(spark, tmp_path, monkeypatch):
+    """The lines are not shuffled to find those that equal their file's header."""
+    (tmp_path / "files").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "files" / name).write_text("".join(f"{name}{i},text {i * i}\n" for i in range(5_000)))
+    ranked, plans = refresh.ranked_reports, []
+
+    def kept(facts, *args, **kwargs):
+        plans.append(facts._jdf.queryExecution().executedPlan().toString())
+        return ranked(facts, *args, **kwargs)
+
+    monkeypatch.setattr(refresh, "ranked_reports", kept)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # less than the files have
+    try:
+        run_csv_file_reports(spark, str(tmp_path / "files"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plans[0]
