@@ -56,6 +56,34 @@ def test_linked_groups_of_near_copies(spark):
     assert all(got[100 + i] == 100 + i for i in range(30))
 
 
+def test_groups_stay_the_same_where_regions_are_joined_again(spark, monkeypatch):
+    """Made-up texts of one long passage with some words replaced, so that all share frequent shingles."""
+    common, rows = words(7, 120), []
+    for i in range(60):
+        text, make = list(common), random.Random(i)
+        for k in make.sample(range(120), i % 7):
+            text[k] = f"new{make.randrange(40)}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = [{tuple(text.split()[k:k + 4]) for k in range(117)} for _, text in rows]
+    least = list(range(60))
+    for _ in rows:
+        least = [min(least[j] for j in range(60) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])) for i in range(60)]
+    assert len(set(least)) > 2
+    for direct in (jaccard_join.DIRECT, 8):
+        monkeypatch.setattr(jaccard_join, "DIRECT", direct)
+        assert {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(docs).collect()} == dict(enumerate(least))
+
+
+def test_texts_with_a_common_passage_are_told_apart_without_storing_them(spark, monkeypatch, tmp_path):
+    common = words(7, 600)
+    rows = [(i, " ".join(common + words(100 + i, 60))) for i in range(400)]
+    monkeypatch.setattr(jaccard_join, "scratch_path", lambda _, name: str(tmp_path / f"{name}-{len(list(tmp_path.iterdir()))}"))
+    groups = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert groups.where("component_id != doc_id").isEmpty()
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
+
+
 def test_linked_sets_share_a_part():
     make = np.random.default_rng(3)
     for size in range(7, 120):
