@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.llm.decontaminate import without_benchmark
-from trendrank.llm.jaccard_join import near_duplicate_groups
+from trendrank.llm.jaccard_join import maybe_in, near_duplicate_groups
 from trendrank.llm.pieces import encode_texts
 from trendrank.llm.queries import labelled_documents, tokenizer_model
 from trendrank.llm.secret_scan import infer_formats, redacted
@@ -33,8 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     key = F.xxhash64("text")
     groups = near_duplicate_groups(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"), words=5, percent=80)
     copies = groups.where("doc_id != component_id").select("doc_id.*").distinct().toDF("_copy_id", "_copy_key")
-    left = docs.join(copies, (F.col("doc_id") == F.col("_copy_id")) & (key == F.col("_copy_key")), "left_anti")
-    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(left.where("doc_id is null"))
+    # Most texts are neither copies nor in several rows, so they needn't be moved to find out.
+    several = docs.groupBy("doc_id", key.alias("key")).count().where("count > 1").select("key")
+    suspect = maybe_in(copies.select(F.col("_copy_key").alias("key")).union(several))(key)
+    suspects = docs.where(suspect)
+    left = suspects.join(copies, (F.col("doc_id") == F.col("_copy_id")) & (key == F.col("_copy_key")), "left_anti")
+    return docs.where(~suspect).union(left.where("doc_id is not null").dropDuplicates(["doc_id", "text"])).union(left.where("doc_id is null"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_texts_with_a_common_passage_are_told_apart_without_storing_them(spark,
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
 
 
+def test_marks_rule_out_large_unlike_sets_but_no_linked_ones():
+    make = np.random.default_rng(5)
+    for size in (300, 3_000, 20_000):
+        one, other = (np.unique(make.integers(0, 2**63, size, np.uint64)) for _ in range(2))
+        changed = np.concatenate([one[size // 20:], other[:size // 20]])
+        far, near = (np.bitwise_count(jaccard_join.set_marks(one) ^ jaccard_join.set_marks(x)).sum() for x in (other, changed))
+        assert near <= 2 * (size // 20) < 2 * size * 15 / 185 < far
+
+
 def test_linked_sets_share_a_part():
     make = np.random.default_rng(3)
     for size in range(7, 120):
