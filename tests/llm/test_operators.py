@@ -89,7 +89,7 @@ def test_marks_rule_out_large_unlike_sets_but_no_linked_ones():
     for size in (300, 3_000, 20_000):
         one, other = (np.unique(make.integers(0, 2**63, size, np.uint64)) for _ in range(2))
         changed = np.concatenate([one[size // 20:], other[:size // 20]])
-        far, near = (np.bitwise_count(jaccard_join.set_marks(one) ^ jaccard_join.set_marks(x)).sum() for x in (other, changed))
+        far, near = (np.bitwise_count((jaccard_join.set_marks(one) ^ jaccard_join.set_marks(x)).view(np.uint64)).sum() for x in (other, changed))
         assert near <= 2 * (size // 20) < 2 * size * 15 / 185 < far
 
 
