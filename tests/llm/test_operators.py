@@ -166,6 +166,13 @@ def test_passages_of_frequent_lines_are_all_found(spark):
     assert {i for r in found for i in (r["doc_id"], r["other_id"])} == expected == set(range(1000, 1008))
 
 
+def test_each_seed_is_sent_in_eight_bytes(spark):
+    rows = [(i, " ".join(words(31_000 + i, 400))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc bigint, text string")
+    filed = passages._filed(docs, lambda codes: passages.seed_keys(codes, 50))
+    assert filed.selectExpr("sum(octet_length(entries))").first()[0] == 8 * sum(len({tuple(w[k:k + 4]) for k in range(397)}) for w in (text.split() for _, text in rows))
+
+
 def test_chains_rise_in_both_texts_and_beat_every_other_order():
     make = random.Random(4)
     for _ in range(50):
