@@ -166,6 +166,29 @@ def test_passages_of_frequent_lines_are_all_found(spark):
     assert {i for r in found for i in (r["doc_id"], r["other_id"])} == expected == set(range(1000, 1008))
 
 
+def test_changed_passages_of_frequent_lines_are_all_found(spark):
+    """Made-up texts: each pair shares four lines, every 7th word changed, and many others have two of the lines."""
+    make = random.Random(12)
+    lines = [words(20_000 + i, 14) for i in range(24)]
+    rows, expected = [], set()
+    for i in range(20):
+        passage = sum(make.sample(lines, 4), [])
+        changed = [f"new{i}x{k}" if k % 7 == 6 else w for k, w in enumerate(passage)]
+        rows += [(2 * i, " ".join(words(21_000 + i, 40) + passage + words(22_000 + i, 30))), (2 * i + 1, " ".join(words(23_000 + i, 25) + changed + words(24_000 + i, 50)))]
+        expected.add((2 * i, 2 * i + 1))
+    rows += [(100 + i, " ".join(words(25_000 + i, 30) + sum(make.sample(lines, 2), []) + words(27_000 + i, 30))) for i in range(1500)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(sorted((r["doc_id"], r["other_id"]))) for r in found} == expected
+
+
+def test_copies_come_with_the_least_id_and_lose_no_link(spark):
+    text, passage = words(30_000, 100), words(30_001, 60)
+    rows = [(i, " ".join(text + passage)) for i in (5, 3, 9)] + [(1, " ".join(passage + words(30_002, 80))), (1, " ".join(passage + words(30_002, 80)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    spans = sorted(sorted([(r["doc_id"], r["start"], r["end"]), (r["other_id"], r["other_start"], r["other_end"])]) for r in found)
+    assert spans == [[(1, 0, 60), (3, 100, 160)], [(3, 0, 160), (5, 0, 160)], [(3, 0, 160), (9, 0, 160)]]
+
+
 def test_each_seed_is_sent_in_eight_bytes(spark):
     rows = [(i, " ".join(words(31_000 + i, 400))) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc bigint, text string")
